@@ -51,3 +51,27 @@ enriched_sales = _over_lines(reports.enriched_sales)
 customer_ranking = _over_lines(reports.customer_ranking)
 customer_line_rank = _over_lines(reports.customer_line_rank)
 kpi_summary = _over_lines(reports.kpi_summary)
+
+
+# ------------------------------------------------------------ landed extracts
+
+from tillroll.sources import extracts
+from tillroll.sources.tables import read_csv_lines
+
+
+def _over_csv_lines(step: Callable[[DataFrame], DataFrame]) -> Job:
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return step(read_csv_lines(spark, folder))
+
+    job.__name__ = step.__name__
+    job.__qualname__ = step.__name__
+    job.__doc__ = step.__doc__
+    return job
+
+
+parse_csv_lines = _over_csv_lines(extracts.parse_csv_lines)
+normalize_lines = _over_csv_lines(extracts.normalize_lines)
+quarantine_csv_rows = _over_csv_lines(extracts.quarantine_csv_rows)
+ingest_csv_lines = _over_csv_lines(extracts.ingest_csv_lines)
+late_csv_lines = _over_csv_lines(extracts.late_csv_lines)
+delivery_summary = _over_csv_lines(extracts.delivery_summary)
