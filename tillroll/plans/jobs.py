@@ -75,3 +75,46 @@ quarantine_csv_rows = _over_csv_lines(extracts.quarantine_csv_rows)
 ingest_csv_lines = _over_csv_lines(extracts.ingest_csv_lines)
 late_csv_lines = _over_csv_lines(extracts.late_csv_lines)
 delivery_summary = _over_csv_lines(extracts.delivery_summary)
+
+
+# ------------------------------------------------------------- workbook landing
+
+from tillroll import runtime
+from tillroll.sources import landing, workbooks
+from tillroll.sources.tables import read_landing_log, read_workbook_archives
+
+
+def extract_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ``.xlsx`` member of each archive, or why there is none."""
+    return workbooks.extract_workbooks(read_workbook_archives(spark, folder))
+
+
+def read_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the active sheet of each archive's workbook."""
+    return workbooks.read_workbook_rows(read_workbook_archives(spark, folder))
+
+
+def workbook_to_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV extract per archive and return its data-row count."""
+    target = out_dir or runtime.new_work_dir(spark, "extracts")
+    written = workbooks.workbook_to_csv(read_workbook_archives(spark, folder), target)
+    results = f"{target.rstrip('/')}/_row_counts"
+    written.write.mode("overwrite").parquet(results)
+    return spark.read.parquet(results).select("path", "data_rows")
+
+
+def pending_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives that still need landing."""
+    return landing.pending_archives(read_workbook_archives(spark, folder), read_landing_log(spark, folder))
+
+
+def land_archives(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Whole landing run over the stored archives and the earlier run log."""
+    base = work_dir or runtime.new_work_dir(spark, "landing")
+    return landing.land_archives(
+        spark,
+        read_workbook_archives(spark, folder),
+        read_landing_log(spark, folder),
+        f"{base}/extracts",
+        f"{base}/log",
+    )
