@@ -111,13 +111,16 @@ def with_global_row_number(
     output: str = "row_number",
     running_sum: str | None = None,
     running_output: str = "running_total",
+    total_output: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in a total order.
 
     ``order`` must make rows unique (add an id as the last key).  With
     ``running_sum`` also add the cumulative sum of that column in the same
-    order.  Runs one small sampling job; everything else stays lazy.
+    order; with ``total_output`` also add the grand total of ``running_sum``
+    (or the row count when there is no ``running_sum``).  Runs one small
+    sampling job; everything else stays lazy.
     """
     n = buckets or _default_buckets(df)
     cuts = sample_cut_points(df, order, n)
@@ -131,6 +134,9 @@ def with_global_row_number(
     offs = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_row_offset")]
     if running_sum:
         offs.append(F.sum("_s").over(before).alias("_sum_offset"))
+    if total_output:
+        everything = Window.partitionBy(F.lit(0))
+        offs.append(F.sum("_s" if running_sum else "_n").over(everything).alias(total_output))
     # One row per bucket: its size is bounded by the bucket count.
     offsets = stats.select(b, *offs)
     d = d.join(F.broadcast(offsets), b)

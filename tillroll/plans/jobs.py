@@ -118,3 +118,46 @@ def land_archives(spark: SparkSession, folder: str, work_dir: str | None = None)
         f"{base}/extracts",
         f"{base}/log",
     )
+
+
+# ----------------------------------------------------------- further reports
+
+from tillroll.plans import analytics
+
+country_month_revenue = _over_lines(analytics.country_month_revenue)
+product_revenue_ranking = _over_lines(analytics.product_revenue_ranking)
+top_products_per_country = _over_lines(analytics.top_products_per_country)
+customer_monthly_spend = _over_lines(analytics.customer_monthly_spend)
+returned_quantity_by_product = _over_lines(analytics.returned_quantity_by_product)
+return_rate_by_country = _over_lines(analytics.return_rate_by_country)
+return_rate_by_month = _over_lines(analytics.return_rate_by_month)
+daily_revenue = _over_lines(analytics.daily_revenue)
+hourly_sales_profile = _over_lines(analytics.hourly_sales_profile)
+weekday_revenue = _over_lines(analytics.weekday_revenue)
+month_over_month_growth = _over_lines(analytics.month_over_month_growth)
+running_revenue_by_month = _over_lines(analytics.running_revenue_by_month)
+basket_size_histogram = _over_lines(analytics.basket_size_histogram)
+ticket_stats_by_country = _over_lines(analytics.ticket_stats_by_country)
+anonymous_sales_share = _over_lines(analytics.anonymous_sales_share)
+product_price_history = _over_lines(analytics.product_price_history)
+price_anomalies = _over_lines(analytics.price_anomalies)
+net_revenue_by_customer = _over_lines(analytics.net_revenue_by_customer)
+ticket_percentiles = _over_lines(analytics.ticket_percentiles)
+customer_rfm = _over_lines(analytics.customer_rfm)
+rfm_segments = _over_lines(analytics.rfm_segments)
+first_purchase_cohorts = _over_lines(analytics.first_purchase_cohorts)
+new_vs_returning_by_month = _over_lines(analytics.new_vs_returning_by_month)
+inter_purchase_gaps = _over_lines(analytics.inter_purchase_gaps)
+customer_churn_flags = _over_lines(analytics.customer_churn_flags)
+pareto_customers = _over_lines(analytics.pareto_customers)
+line_quality_report = _over_lines(analytics.line_quality_report)
+line_class_counts = _over_lines(analytics.line_class_counts)
+duplicate_lines = _over_lines(analytics.duplicate_lines)
+dedupe_lines = _over_lines(analytics.dedupe_lines)
+description_variants = _over_lines(analytics.description_variants)
+invoice_consistency_check = _over_lines(analytics.invoice_consistency_check)
+customer_country_conflicts = _over_lines(analytics.customer_country_conflicts)
+approx_distinct_customers_by_month = _over_lines(analytics.approx_distinct_customers_by_month)
+approx_invoice_count = _over_lines(analytics.approx_invoice_count)
+approx_ticket_quantiles = _over_lines(analytics.approx_ticket_quantiles)
+approx_top_products = _over_lines(analytics.approx_top_products)
