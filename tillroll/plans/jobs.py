@@ -161,3 +161,19 @@ approx_distinct_customers_by_month = _over_lines(analytics.approx_distinct_custo
 approx_invoice_count = _over_lines(analytics.approx_invoice_count)
 approx_ticket_quantiles = _over_lines(analytics.approx_ticket_quantiles)
 approx_top_products = _over_lines(analytics.approx_top_products)
+
+
+# ------------------------------------------------------------------ batch job
+
+from tillroll.plans import batch
+
+
+def report_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Type the landed extracts and write the thirteen reports; one row per report."""
+    target = out_dir or runtime.new_work_dir(spark, "reports")
+    return batch.run_reports(_landed_lines(spark, folder), target, show_headline=True)
+
+
+def _landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed invoice lines of the newest delivery of every landed extract."""
+    return extracts.ingest_csv_lines(read_csv_lines(spark, folder))
