@@ -177,3 +177,56 @@ def report_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -
 def _landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed invoice lines of the newest delivery of every landed extract."""
     return extracts.ingest_csv_lines(read_csv_lines(spark, folder))
+
+
+# ------------------------------------------------------------------ streaming
+
+from tillroll.streaming import ingest as stream_ingest
+from tillroll.streaming import lines as stream_lines
+
+
+def _stream_aggregate(spark: SparkSession, folder: str, build, keys: list[str], name: str) -> DataFrame:
+    work = runtime.new_work_dir(spark, name)
+    stream = stream_lines.read_line_stream(spark, folder, pattern="invoice_lines.parquet")
+    return stream_lines.run_aggregate(spark, stream, build, keys, f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sale revenue kept up to date from the line stream."""
+    return _stream_aggregate(
+        spark, folder, stream_lines.monthly_revenue_stream, ["invoice_year", "invoice_month"], "stream-monthly"
+    )
+
+
+def stream_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale revenue and lines per country kept up to date from the line stream."""
+    return _stream_aggregate(spark, folder, stream_lines.country_revenue_stream, ["country"], "stream-country")
+
+
+def stream_hourly_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale revenue per event-time hour from the line stream, late lines included."""
+    return _stream_aggregate(spark, folder, stream_lines.hourly_windows_stream, ["window_start"], "stream-hourly")
+
+
+def stream_late_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly windows with a one-day watermark; lines arriving later are dropped."""
+    work = runtime.new_work_dir(spark, "stream-late")
+    stream = stream_lines.late_windows_stream(stream_lines.read_line_stream(spark, folder, pattern="invoice_lines.parquet"))
+    return stream_lines.run_append(spark, stream, f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The line stream with exact duplicates dropped, appended to a table."""
+    work = runtime.new_work_dir(spark, "stream-dedup")
+    stream = stream_lines.dedup_lines_stream(stream_lines.read_line_stream(spark, folder, pattern="invoice_lines.parquet"))
+    return stream_lines.run_append(spark, stream, f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed extract lines streamed into the typed table, newest delivery per file."""
+    work = runtime.new_work_dir(spark, "stream-ingest")
+    stream = stream_lines.read_csv_line_stream(spark, folder, pattern="csv_lines.parquet")
+    table = stream_ingest.run_ingest(
+        spark, stream, f"{work}/table", f"{work}/quarantine", f"{work}/staging", f"{work}/checkpoint"
+    )
+    return table.select("file_path", "line_no", *reports.LINE_COLUMNS)
