@@ -230,3 +230,14 @@ def stream_ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         spark, stream, f"{work}/table", f"{work}/quarantine", f"{work}/staging", f"{work}/checkpoint"
     )
     return table.select("file_path", "line_no", *reports.LINE_COLUMNS)
+
+
+# ------------------------------------------------------------ basket analysis
+
+from tillroll.operators import baskets, fifo
+
+product_pairs = _over_lines(baskets.top_pairs)
+product_pairs.__name__ = "product_pairs"
+frequent_itemsets = _over_lines(baskets.frequent_itemsets)
+association_rules = _over_lines(baskets.association_rules)
+match_returns_to_sales = _over_lines(fifo.match_returns_to_sales)
