@@ -30,16 +30,21 @@ HOME_COUNTRY = "United Kingdom"
 
 
 def is_sale(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
-    """True for a valid sale line; null-safe (a null factor gives false)."""
+    """True for a valid sale line.
+
+    A null factor makes the predicate null, which ``filter``, ``count_if`` and
+    ``when`` all treat as not a sale.  Kept as plain comparisons so that the
+    filter is pushed down to the Parquet scan.
+    """
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
-    return F.coalesce((q > 0) & (p > 0), F.lit(False))
+    return (q > 0) & (p > 0)
 
 
 def is_return(invoice_no: str | Column = "invoice_no", prefix: str = RETURN_PREFIX) -> Column:
-    """True when the invoice number starts with ``prefix`` (case-sensitive)."""
+    """True when the invoice number starts with ``prefix`` (case-sensitive); null for a null number."""
     inv = F.col(invoice_no) if isinstance(invoice_no, str) else invoice_no
-    return F.coalesce(inv.startswith(prefix), F.lit(False))
+    return inv.startswith(prefix)
 
 
 def line_revenue(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:

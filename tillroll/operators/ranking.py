@@ -22,6 +22,8 @@ from typing import Any, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll import runtime
+
 SortKey = tuple[str, bool]  # (column name, ascending)
 
 _SAMPLES_PER_BUCKET = 32
@@ -100,6 +102,17 @@ def sample_cut_points(df: DataFrame, order: Sequence[SortKey], buckets: int, see
     return cuts
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Ordering reads its input three times (sample, bucket counts, numbering);
+    the inputs here are aggregates (one row per customer, value or code), so
+    storing them once is far cheaper than recomputing them from the lines.
+    """
+    runtime.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _order_columns(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_last() for n, asc in order]
 
@@ -113,6 +126,7 @@ def with_global_row_number(
     running_output: str = "running_total",
     total_output: str | None = None,
     buckets: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add the 1-based position of each row in a total order.
 
@@ -120,8 +134,12 @@ def with_global_row_number(
     ``running_sum`` also add the cumulative sum of that column in the same
     order; with ``total_output`` also add the grand total of ``running_sum``
     (or the row count when there is no ``running_sum``).  Runs one small
-    sampling job; everything else stays lazy.
+    sampling job; everything else stays lazy.  Unless ``stored`` says the
+    input is already materialized, it is checkpointed first (see
+    :func:`materialize`).
     """
+    if not stored:
+        df = materialize(df)
     n = buckets or _default_buckets(df)
     cuts = sample_cut_points(df, order, n)
     b = "_bucket"
@@ -170,7 +188,7 @@ def with_global_rank(
     and joined back on the measure.
     """
     order = [(measure, ascending)] + [(t, True) for t in tiebreak]
-    numbered = with_global_row_number(df, order, output=row_number_output, buckets=buckets)
+    numbered = with_global_row_number(materialize(df), order, output=row_number_output, buckets=buckets, stored=True)
     firsts = numbered.groupBy(F.col(measure).alias("_rank_value")).agg(
         F.min(row_number_output).alias(rank_output)
     )

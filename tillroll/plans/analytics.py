@@ -24,7 +24,7 @@ from tillroll.functions.lines import (
     year_month_label,
 )
 from tillroll.functions.money import half_up_quotient, mean_half_up, pct_half_up, round_money
-from tillroll.operators.ranking import ntile_of, with_global_rank, with_global_row_number
+from tillroll.operators.ranking import materialize, ntile_of, with_global_rank, with_global_row_number
 from tillroll.plans.reports import invoice_line_counts, invoice_totals, known_customer_sales, valid_sales
 
 AS_OF = dt.date(2024, 1, 1)
@@ -353,18 +353,26 @@ def customer_rfm(lines: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def rfm_segments(lines: DataFrame, as_of: dt.date = AS_OF, groups: int = 5) -> DataFrame:
-    """Quintile scores 1..5 on recency, frequency and money, and the 3-digit segment."""
-    rfm = customer_rfm(lines, as_of).filter(F.col("recency_days").isNotNull())
-    scored = rfm
+    """Quintile scores 1..5 on recency, frequency and money, and the 3-digit segment.
+
+    The per-customer measures are stored once; each score is an independent
+    global ordering of that small table, joined back on customer_id.
+    """
+    rfm = materialize(customer_rfm(lines, as_of).filter(F.col("recency_days").isNotNull()))
+    scored = rfm.select("customer_id")
     for measure, ascending, out in (
         ("recency_days", False, "r_score"),
         ("frequency", True, "f_score"),
         ("monetary", True, "m_score"),
     ):
-        scored = with_global_row_number(
-            scored, [(measure, ascending), ("customer_id", True)], output="_pos", total_output="_all"
+        ordered = with_global_row_number(
+            rfm.select("customer_id", measure),
+            [(measure, ascending), ("customer_id", True)],
+            output="_pos",
+            total_output="_all",
+            stored=True,
         )
-        scored = scored.withColumn(out, ntile_of("_pos", "_all", groups)).drop("_pos", "_all")
+        scored = scored.join(ordered.select("customer_id", ntile_of("_pos", "_all", groups).alias(out)), "customer_id")
     return scored.select(
         "customer_id",
         "r_score",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -74,20 +75,28 @@ def run_reports(
     prefix: str = RETURN_PREFIX,
     k: int = 5,
     show_headline: bool = True,
+    parallel: int = 4,
 ) -> DataFrame:
     """Write the thirteen reports under ``out_dir``; return (report, rows).
 
     ``lines`` is persisted for the duration of the run and released after.
+    The reports are independent Spark jobs, submitted ``parallel`` at a time
+    so that small reports fill the cluster while large ones finish.
     """
     spark = lines.sparkSession
     typed = lines.select(*reports.LINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+
+    def write_one(spec: ReportSpec) -> tuple[str, int]:
+        name, single, build = spec
+        observation = Observation(name)
+        df = build(typed).observe(observation, F.count(F.lit(1)).alias("rows"))
+        write_report(df, f"{out_dir.rstrip('/')}/{name}", single_file=single)
+        return name, int(observation.get["rows"])
+
     try:
-        for name, single, build in report_specs(home, prefix, k):
-            observation = Observation(name)
-            df = build(typed).observe(observation, F.count(F.lit(1)).alias("rows"))
-            write_report(df, f"{out_dir.rstrip('/')}/{name}", single_file=single)
-            counts.append((name, int(observation.get["rows"])))
+        typed.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            counts = list(pool.map(write_one, report_specs(home, prefix, k)))
         if show_headline:
             print(format_headline(reports.kpi_summary(typed, prefix).first()))
     finally:

@@ -301,17 +301,24 @@ def kpi_summary(lines: DataFrame, prefix: str = RETURN_PREFIX) -> DataFrame:
         year_month_label("invoice_year", "invoice_month").alias("top_month"),
         F.col("total_revenue").alias("top_month_revenue"),
     )
-    parts = [
-        invoice_count(lines),
-        customer_count(lines),
-        total_revenue(lines),
-        top_product,
-        top_customer,
-        ticket_stats(lines).select("avg_ticket"),
-        basket_stats(lines),
-        top_month,
-        return_rate(lines, prefix).select("return_pct"),
-    ]
+    # One pass over sale lines for the customer count and revenue, and one
+    # per-invoice rollup for both ticket and basket statistics.
+    sales = valid_sales(lines).agg(
+        F.count_distinct("customer_id").alias("unique_customers"),
+        round_money(F.sum(line_revenue())).alias("total_revenue"),
+    )
+    per_invoice = valid_sales(lines).groupBy("invoice_no").agg(
+        round_money(F.sum(line_revenue())).alias("_total"),
+        F.count("stock_code").alias("_lines"),
+    )
+    invoice_stats = per_invoice.agg(
+        mean_half_up(F.sum("_total"), F.count("_total")).alias("avg_ticket"),
+        F.min("_lines").alias("min_lines"),
+        F.max("_lines").alias("max_lines"),
+        mean_half_up(F.sum("_lines"), F.count("_lines")).alias("avg_lines"),
+    )
+    invoices = return_rate(lines, prefix).select("total_invoices", "return_pct")
+    parts = [invoices, sales, top_product, top_customer, invoice_stats, top_month]
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)

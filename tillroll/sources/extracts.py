@@ -45,14 +45,18 @@ def clean_line(line: str | Column, line_no: str | Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of one CSV line: outer quotes removed, doubled quotes undone."""
-    raw = F.split(text, _FIELD_SPLIT, -1)
+    """Fields of one CSV line: outer quotes removed, doubled quotes undone.
+
+    Lines without a quote take a plain split on commas; only quoted lines pay
+    for the quote-aware pattern.
+    """
+    quoted_split = F.split(text, _FIELD_SPLIT, -1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         return F.when(quoted, F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.when(text.contains('"'), F.transform(quoted_split, unquote)).otherwise(F.split(text, ",", -1))
 
 
 def _with_clean_text(csv_lines: DataFrame) -> DataFrame:
@@ -98,53 +102,57 @@ def parse_csv_lines(csv_lines: DataFrame) -> DataFrame:
     return parsed.select("file_path", "landed_at", "line_no", *_named_fields(parsed))
 
 
-def type_fields(parsed: DataFrame) -> DataFrame:
-    """Replace the four typed text fields by their values (null when malformed)."""
-    return parsed.select(
-        *[c for c in parsed.columns if c not in ("quantity", "invoice_date", "unit_price", "customer_id", "country")],
-        truncated_integer("quantity", "int").alias("quantity"),
-        invoice_timestamp("invoice_date").alias("invoice_ts"),
-        decimal_price("unit_price").alias("unit_price"),
-        truncated_integer("customer_id", "bigint").alias("customer_id"),
-        "country",
+TYPED = [
+    ("quantity", "quantity", lambda t: truncated_integer(t, "int"), "bad_quantity"),
+    ("invoice_date", "invoice_ts", invoice_timestamp, "bad_date"),
+    ("unit_price", "unit_price", decimal_price, "bad_price"),
+    ("customer_id", "customer_id", lambda t: truncated_integer(t, "bigint"), "bad_customer"),
+]
+
+
+def _classified(csv_lines: DataFrame) -> DataFrame:
+    """Data lines with text fields, typed values (``_v_<name>``) and the first reason, if any."""
+    data = _data_lines(csv_lines)
+    named = data.select("file_path", "landed_at", "line_no", "line", "_fields", "_width", *_named_fields(data))
+    typed = named.select(
+        *named.columns, *[convert(F.col(text)).alias(f"_v_{out}") for text, out, convert, _ in TYPED]
     )
+    reason = F.when(~_fields_fit(), F.lit("field_count"))
+    for text, out, _, label in TYPED:
+        reason = reason.when(F.col(text).isNotNull() & F.col(f"_v_{out}").isNull(), F.lit(label))
+    return typed.withColumn("reason", reason)
 
 
-def normalize_lines(csv_lines: DataFrame) -> DataFrame:
-    """Parsed lines typed: INT quantity, TIMESTAMP_NTZ time, DECIMAL price, BIGINT customer."""
-    typed = type_fields(parse_csv_lines(csv_lines))
-    return typed.select(
-        "file_path",
-        "landed_at",
-        "line_no",
+def _typed_columns() -> list[Column]:
+    return [
         "invoice_no",
         "stock_code",
         "description",
-        "quantity",
-        "invoice_ts",
-        "unit_price",
-        "customer_id",
+        F.col("_v_quantity").alias("quantity"),
+        F.col("_v_invoice_ts").alias("invoice_ts"),
+        F.col("_v_unit_price").alias("unit_price"),
+        F.col("_v_customer_id").alias("customer_id"),
         "country",
-    )
+    ]
 
 
-def _reason(df: DataFrame) -> Column:
-    def bad(text: str, value: Column) -> Column:
-        return F.col(text).isNotNull() & value.isNull()
-
-    return (
-        F.when(~_fields_fit(), F.lit("field_count"))
-        .when(bad("quantity", truncated_integer("quantity", "int")), F.lit("bad_quantity"))
-        .when(bad("invoice_date", invoice_timestamp("invoice_date")), F.lit("bad_date"))
-        .when(bad("unit_price", decimal_price("unit_price")), F.lit("bad_price"))
-        .when(bad("customer_id", truncated_integer("customer_id", "bigint")), F.lit("bad_customer"))
+def type_fields(parsed: DataFrame) -> DataFrame:
+    """Replace the typed text fields of parsed lines by their values (null when malformed)."""
+    keep = [c for c in parsed.columns if c not in ("quantity", "invoice_date", "unit_price", "customer_id", "country")]
+    return parsed.select(
+        *keep,
+        truncated_integer("quantity", "int").alias("quantity"),
+        invoice_timestamp("invoice_date").alias("invoice_ts"),
+        decimal_price("unit_price").alias("unit_price"),
+        truncated_integer("customer_id", "bigint").alias("customer_id"),
+        "country",
     )
 
 
-def _classified(csv_lines: DataFrame) -> DataFrame:
-    data = _data_lines(csv_lines)
-    named = data.select("file_path", "landed_at", "line_no", "line", "_fields", "_width", *_named_fields(data))
-    return named.withColumn("reason", _reason(named))
+def normalize_lines(csv_lines: DataFrame) -> DataFrame:
+    """Parsed lines typed: INT quantity, TIMESTAMP_NTZ time, DECIMAL price, BIGINT customer."""
+    fit = _classified(csv_lines).filter(_fields_fit())
+    return fit.select("file_path", "landed_at", "line_no", *_typed_columns())
 
 
 def quarantine_csv_rows(csv_lines: DataFrame) -> DataFrame:
@@ -166,20 +174,9 @@ def latest_deliveries(csv_lines: DataFrame) -> DataFrame:
 
 def ingest_csv_lines(csv_lines: DataFrame, *, keep_landed_at: bool = False) -> DataFrame:
     """Clean typed lines of the newest delivery of every file (a multiset)."""
-    classified = _classified(latest_deliveries(csv_lines)).filter(F.col("reason").isNull())
-    typed = type_fields(classified.select("file_path", "landed_at", "line_no", *TEXT_FIELDS))
+    clean = _classified(latest_deliveries(csv_lines)).filter(F.col("reason").isNull())
     cols = ["file_path"] + (["landed_at"] if keep_landed_at else []) + ["line_no"]
-    return typed.select(
-        *cols,
-        "invoice_no",
-        "stock_code",
-        "description",
-        "quantity",
-        "invoice_ts",
-        "unit_price",
-        "customer_id",
-        "country",
-    )
+    return clean.select(*cols, *_typed_columns())
 
 
 def late_csv_lines(csv_lines: DataFrame, min_lag_seconds: int = 3 * 86400) -> DataFrame:
