@@ -1,23 +1,21 @@
 """Global ordering without a single-partition window.
 
 ``Window.orderBy(...)`` with no ``partitionBy`` moves every row into one task.
-Here the order is split into buckets by cut points taken from a small sample
-of the sort keys.  The cut points become literals in a binary-search
-expression, so every row's bucket is a pure function of the row: it is the
-same on every re-execution, after an executor loss, or when the frame is used
-twice in one plan.  Each bucket is ordered by a window partitioned on the
-bucket, and per-bucket counts (one row per bucket, a proven small size) give
-the offsets that turn local positions into global ones.
-
-The cut points come from the full sort key, which must be unique (for example
-measure plus an id), so one very common measure value is still spread over
-many buckets.
+Here the rows are range-partitioned on the full sort key
+(``repartitionByRange``, which samples the key and binary-searches its cut
+points inside the JVM) and each row keeps its partition number as a bucket.
+That bucketed copy is checkpointed, so the assignment is fixed: it is the
+same when the frame is read twice in one plan, on re-execution and after an
+executor loss.  Per-bucket counts (one row per bucket, a proven small size)
+become offsets, and a window partitioned by bucket numbers the rows inside.
+
+The sort key must be unique (for example measure plus an id), so one very
+common measure value is still spread over many buckets.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-from typing import Any, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,88 +24,18 @@ from tillroll import runtime
 
 SortKey = tuple[str, bool]  # (column name, ascending)
 
-_SAMPLES_PER_BUCKET = 32
-
 
 def _default_buckets(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _python_key(values: Sequence[Any], order: Sequence[SortKey]) -> tuple:
-    """Sort key for a sampled row: nulls last in every direction."""
-    out = []
-    for v, (_, asc) in zip(values, order):
-        if v is None:
-            out.append((1, 0))
-            continue
-        if asc:
-            out.append((0, v))
-        elif isinstance(v, (int, float, Decimal)):
-            out.append((0, -v))
-        else:
-            raise TypeError("descending keys must be numeric")
-    return tuple(out)
-
-
-def _at_or_after(order: Sequence[SortKey], bound: Sequence[Any]) -> Column:
-    """True when a row sorts at or after ``bound`` (nulls last)."""
-    expr: Column = F.lit(True)
-    for (name, asc), value in reversed(list(zip(order, bound))):
-        c = F.col(name)
-        if value is None:
-            after = F.lit(False)
-            equal = c.isNull()
-        else:
-            lit = F.lit(value)
-            after = F.coalesce((c > lit) if asc else (c < lit), c.isNull())
-            equal = F.coalesce(c == lit, F.lit(False))
-        expr = after | (equal & expr)
-    return expr
-
-
-def _bucket_expr(order: Sequence[SortKey], bounds: list[tuple]) -> Column:
-    """Number of cut points at or before the row, by binary search."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(order, bounds[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(bounds))
-
-
-def sample_cut_points(df: DataFrame, order: Sequence[SortKey], buckets: int, seed: int = 17) -> list[tuple]:
-    """Up to ``buckets - 1`` cut points of the sort key, from a bounded sample.
-
-    The sample is a distributed top-k on a random number: each task keeps at
-    most ``buckets * 32`` rows, and only that many reach the driver.
-    """
-    if buckets <= 1:
-        return []
-    names = [n for n, _ in order]
-    k = buckets * _SAMPLES_PER_BUCKET
-    rows = df.select(*names).orderBy(F.rand(seed)).limit(k).collect()
-    if not rows:
-        return []
-    keyed = sorted((tuple(r) for r in rows), key=lambda r: _python_key(r, order))
-    cuts: list[tuple] = []
-    for i in range(1, buckets):
-        cut = keyed[(i * len(keyed)) // buckets]
-        if not cuts or cuts[-1] != cut:
-            cuts.append(cut)
-    if cuts and cuts[0] == keyed[0]:
-        cuts = cuts[1:]
-    return cuts
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it from there.
 
-    Ordering reads its input three times (sample, bucket counts, numbering);
-    the inputs here are aggregates (one row per customer, value or code), so
-    storing them once is far cheaper than recomputing them from the lines.
+    The inputs ordered here are aggregates (one row per customer, value or
+    code); storing them once is far cheaper than recomputing them from the
+    lines for every pass.
     """
     runtime.ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -117,6 +45,13 @@ def _order_columns(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_last() for n, asc in order]
 
 
+def bucketed(df: DataFrame, order: Sequence[SortKey], buckets: int | None = None, column: str = "_bucket") -> DataFrame:
+    """Stored copy of ``df`` with a bucket number increasing along ``order``."""
+    n = buckets or _default_buckets(df)
+    ranged = df.repartitionByRange(n, *_order_columns(order)).withColumn(column, F.spark_partition_id())
+    return materialize(ranged)
+
+
 def with_global_row_number(
     df: DataFrame,
     order: Sequence[SortKey],
@@ -126,24 +61,16 @@ def with_global_row_number(
     running_output: str = "running_total",
     total_output: str | None = None,
     buckets: int | None = None,
-    stored: bool = False,
 ) -> DataFrame:
     """Add the 1-based position of each row in a total order.
 
     ``order`` must make rows unique (add an id as the last key).  With
     ``running_sum`` also add the cumulative sum of that column in the same
     order; with ``total_output`` also add the grand total of ``running_sum``
-    (or the row count when there is no ``running_sum``).  Runs one small
-    sampling job; everything else stays lazy.  Unless ``stored`` says the
-    input is already materialized, it is checkpointed first (see
-    :func:`materialize`).
+    (or the row count when there is no ``running_sum``).
     """
-    if not stored:
-        df = materialize(df)
-    n = buckets or _default_buckets(df)
-    cuts = sample_cut_points(df, order, n)
     b = "_bucket"
-    d = df.withColumn(b, _bucket_expr(order, cuts))
+    d = bucketed(df, order, buckets, b)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if running_sum:
         aggs.append(F.sum(running_sum).alias("_s"))
@@ -188,12 +115,11 @@ def with_global_rank(
     and joined back on the measure.
     """
     order = [(measure, ascending)] + [(t, True) for t in tiebreak]
-    numbered = with_global_row_number(materialize(df), order, output=row_number_output, buckets=buckets, stored=True)
+    numbered = with_global_row_number(df, order, output=row_number_output, buckets=buckets)
     firsts = numbered.groupBy(F.col(measure).alias("_rank_value")).agg(
         F.min(row_number_output).alias(rank_output)
     )
-    out = numbered.join(firsts, F.col(measure).eqNullSafe(F.col("_rank_value"))).drop("_rank_value")
-    return out
+    return numbered.join(firsts, F.col(measure).eqNullSafe(F.col("_rank_value"))).drop("_rank_value")
 
 
 def ntile_of(position: str | Column, total: str | Column, groups: int) -> Column:

@@ -370,7 +370,6 @@ def rfm_segments(lines: DataFrame, as_of: dt.date = AS_OF, groups: int = 5) -> D
             [(measure, ascending), ("customer_id", True)],
             output="_pos",
             total_output="_all",
-            stored=True,
         )
         scored = scored.join(ordered.select("customer_id", ntile_of("_pos", "_all", groups).alias(out)), "customer_id")
     return scored.select(

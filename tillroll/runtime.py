@@ -43,3 +43,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(configured)
         return
     shared_root(spark)
+
+
+def path_exists(path: str) -> bool:
+    """True when ``path`` (local, or any filesystem Arrow knows by URI) exists."""
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound

@@ -20,20 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import runtime
 from tillroll.functions.lines import LINE_COLUMNS
-from tillroll.sources.extracts import DELIVERY, ingest_csv_lines, latest_deliveries, quarantine_csv_rows
+from tillroll.sources.extracts import DELIVERY, ingest_csv_lines, quarantine_csv_rows
 
 TABLE_COLUMNS = ["landed_at", "line_no", *LINE_COLUMNS, "file_path"]
 QUARANTINE_COLUMNS = ["landed_at", "line_no", "reason", "line", "file_path"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    if not runtime.path_exists(path):
+        return None
+    return spark.read.parquet(path)
 
 
 def held_deliveries(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import runtime
 from tillroll.sources.workbooks import archive_outcomes
 
 LOG_SCHEMA = "path string, stage string, status string, logged_at timestamp, output_path string, run_id string"
@@ -33,12 +34,9 @@ def pending_archives(archives: DataFrame, log: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Entries appended by earlier runs under ``log_dir`` (empty when none)."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    except Exception as exc:  # a first run finds no folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+    if not runtime.path_exists(log_dir):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
 
 
 def _entries(df: DataFrame, stage: str, status, run_id: str, output_path=None) -> DataFrame:
