@@ -241,3 +241,11 @@ product_pairs.__name__ = "product_pairs"
 frequent_itemsets = _over_lines(baskets.frequent_itemsets)
 association_rules = _over_lines(baskets.association_rules)
 match_returns_to_sales = _over_lines(fifo.match_returns_to_sales)
+
+
+# ---------------------------------------------------------------- forecasting
+
+from tillroll.plans import forecasting
+
+demand_forecast = _over_lines(forecasting.demand_forecast)
+customer_segments = _over_lines(forecasting.customer_segments)
