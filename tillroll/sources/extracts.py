@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import decimal_price, invoice_timestamp, truncated_integer
+from tillroll.operators.partitioning import spread
 
 # Header names of the eight extract columns, paired with our field names.
 EXTRACT_HEADER = [
@@ -74,7 +75,7 @@ def delivery_headers(csv_lines: DataFrame) -> DataFrame:
 
 def _data_lines(csv_lines: DataFrame) -> DataFrame:
     """Non-empty, non-header lines, split, joined with their delivery's header."""
-    body = _with_clean_text(csv_lines).filter((F.col("line_no") != 1) & (F.col("_text") != ""))
+    body = _with_clean_text(spread(csv_lines)).filter((F.col("line_no") != 1) & (F.col("_text") != ""))
     body = body.withColumn("_fields", split_fields(F.col("_text")))
     return body.join(delivery_headers(csv_lines), DELIVERY, "inner")
 
