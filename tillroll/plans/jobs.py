@@ -249,3 +249,8 @@ from tillroll.plans import forecasting
 
 demand_forecast = _over_lines(forecasting.demand_forecast)
 customer_segments = _over_lines(forecasting.customer_segments)
+
+from tillroll.plans import customer_models
+
+return_propensity = _over_lines(customer_models.return_propensity)
+customer_lifetime_value = _over_lines(customer_models.customer_lifetime_value)
