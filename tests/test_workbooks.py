@@ -6,6 +6,7 @@ Archives and workbooks are built in the test; their content is made up.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import io
 import os
 import zipfile
@@ -98,8 +99,10 @@ def test_active_sheet_cells(archives):
 def test_csv_round_trip_keeps_text(spark, archives, scratch_dir):
     counts = {r.path: r.data_rows for r in workbooks.workbook_to_csv(archives, scratch_dir).collect()}
     assert counts == {"drop/one.zip": 2}
-    path = os.path.join(scratch_dir, "drop", "one.csv")
-    text = open(path, encoding="utf-8").read()
+    parts = glob.glob(os.path.join(scratch_dir, "extract=drop_one-*.csv", "part-*"))
+    assert len(parts) == 1
+    text = open(parts[0], encoding="utf-8").read()
+    assert text.splitlines()[0] == "InvoiceNo,When,Price,Text"
     assert text.splitlines()[2] == '6,,0.85,'
     second = text.split("\n")[1]
     values = spark.range(1).select(extracts.split_fields(F.lit(second)).alias("f")).first().f

@@ -97,10 +97,7 @@ def read_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_to_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV extract per archive and return its data-row count."""
     target = out_dir or runtime.new_work_dir(spark, "extracts")
-    written = workbooks.workbook_to_csv(read_workbook_archives(spark, folder), target)
-    results = f"{target.rstrip('/')}/_row_counts"
-    written.write.mode("overwrite").parquet(results)
-    return spark.read.parquet(results).select("path", "data_rows")
+    return workbooks.workbook_to_csv(read_workbook_archives(spark, folder), target)
 
 
 def pending_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.sources.workbooks import archive_outcomes
+from tillroll.sources.workbooks import archive_status, write_extracts
 
 LOG_SCHEMA = "path string, stage string, status string, logged_at timestamp, output_path string, run_id string"
 
@@ -61,14 +61,16 @@ def land_archives(
 
     1. Pending archives get ``started`` entries for both stages (appended to
        ``log_dir``).
-    2. Conversion runs in Spark tasks; each extract is written under a
-       temporary name and renamed when complete.  The same job appends
-       ``committed`` or ``failed`` entries, so a stage is committed only
-       after its output exists.  A task retried after an executor loss
-       rewrites the same extract.
-    3. The outcome is ``skipped`` for archives already committed, otherwise
-       ``landed``, ``unreadable`` or ``no_workbook`` (and ``failed`` for a
-       workbook that cannot be parsed).
+    2. Their ZIP directories are read to name archives that are unreadable or
+       hold no workbook; the rest are converted by :func:`write_extracts`,
+       whose write commits each extract folder only when it is complete.
+    3. Only then are ``committed`` or ``failed`` entries appended, so a stage
+       is committed after its output exists; a run stopped before that leaves
+       the archive pending and the next run replaces its partial output.
+
+    ``outcome`` is ``skipped`` for archives already committed, otherwise
+    ``landed``, ``unreadable`` or ``no_workbook`` (``failed`` for a workbook
+    that cannot be parsed).
     """
     log = read_log(spark, log_dir)
     if prior_log is not None:
@@ -82,10 +84,19 @@ def land_archives(
     )
     starts.write.mode("append").parquet(log_dir)
 
+    status = archive_status(pending)
     results_dir = f"{log_dir.rstrip('/')}_outcomes/{run_id}"
-    outcomes = archive_outcomes(pending, out_dir)
-    outcomes.write.mode("overwrite").parquet(results_dir)
-    outcomes = spark.read.parquet(results_dir)
+    status.write.mode("overwrite").parquet(results_dir + "/status")
+    status = spark.read.parquet(results_dir + "/status")
+    readable = pending.join(status.filter(F.col("error").isNull()).select("path"), "path", "left_semi")
+    written = write_extracts(readable, out_dir, run_id)
+    outcomes = status.filter(F.col("error").isNotNull()).select(
+        "path",
+        F.col("error").alias("outcome"),
+        F.lit(None).cast("bigint").alias("data_rows"),
+        F.lit(None).cast("string").alias("output_path"),
+        F.lit(None).cast("string").alias("message"),
+    ).unionByName(written.select("path", "outcome", "data_rows", "output_path", "message"))
 
     extract_status = F.when(F.col("outcome").isin("landed", "failed"), F.lit("committed")).otherwise(F.lit("failed"))
     convert_status = F.when(F.col("outcome") == "landed", F.lit("committed")).otherwise(F.lit("failed"))
