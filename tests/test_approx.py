@@ -14,7 +14,9 @@ from conftest import folder
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    return read_invoice_lines(spark, folder("sf0.01")).cache()
+    cached = read_invoice_lines(spark, folder("sf0.01")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_invoice_estimate_within_two_percent(lines):

@@ -16,7 +16,9 @@ from conftest import folder
 
 @pytest.fixture(scope="module")
 def small(spark):
-    return read_invoice_lines(spark, folder("odd")).cache()
+    cached = read_invoice_lines(spark, folder("odd")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def _baskets(tables: str) -> dict:

@@ -15,7 +15,9 @@ from conftest import folder
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    return read_invoice_lines(spark, folder("sf0.1")).cache()
+    cached = read_invoice_lines(spark, folder("sf0.1")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_return_model_ranks_held_out_customers(lines):
@@ -24,6 +26,7 @@ def test_return_model_ranks_held_out_customers(lines):
     model = customer_models.fit_return_model(train)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
+    data.unpersist()
     assert auc > 0.6
 
 
@@ -37,6 +40,7 @@ def test_spend_model_beats_the_mean(lines):
         F.avg((F.col("prediction") - F.col("label")) ** 2).alias("model"),
         F.avg((F.lit(mean) - F.col("label")) ** 2).alias("mean"),
     ).first()
+    data.unpersist()
     assert errors.model < errors.mean
 
 

@@ -36,7 +36,9 @@ c1010,E5,FEE,1,2021-02-06 12:00:00,3.00,7,Elba
 def edge(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("edge") / "lines.csv"
     path.write_text(EDGE_CSV, encoding="utf-8")
-    return lines_from_csv(read_csv(spark, str(path))).cache()
+    cached = lines_from_csv(read_csv(spark, str(path))).cache()
+    yield cached
+    cached.unpersist()
 
 
 def rows(df):

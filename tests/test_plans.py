@@ -36,6 +36,11 @@ LINE_REPORTS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    spark.catalog.clearCache()
+
+
 def formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -4,8 +4,7 @@ Run it with ``python -m tillroll.plans.batch --input PATH --output DIR``.
 The input is either a folder of stored tables holding ``csv_lines`` (landed
 extract lines, typed by the ingest rules) or a CSV file or folder with the
 extract header.  The typed lines are persisted once and shared by every
-report; each report is written with its row count observed during the write,
-so no report is computed twice.
+report; each report's row count is read back from the folder it wrote.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.lines import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.plans import reports
-from tillroll.sources.csv_files import lines_from_csv, read_csv, write_report
+from tillroll.sources.csv_files import lines_from_csv, read_csv, read_report, write_report
 from tillroll.sources.extracts import ingest_csv_lines
 from tillroll.sources.tables import read_csv_lines, table_path
 
@@ -88,10 +86,9 @@ def run_reports(
 
     def write_one(spec: ReportSpec) -> tuple[str, int]:
         name, single, build = spec
-        observation = Observation(name)
-        df = build(typed).observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_report(df, f"{out_dir.rstrip('/')}/{name}", single_file=single)
-        return name, int(observation.get["rows"])
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_report(build(typed), path, single_file=single)
+        return name, read_report(spark, path).count()
 
     try:
         typed.count()

@@ -57,3 +57,15 @@ def write_report(df: DataFrame, path: str, *, single_file: bool = True) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A report folder written by :func:`write_report`, read back as text columns."""
+    return (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
