@@ -14,8 +14,9 @@ with r_j the units of return j and S(t) the units sold up to t.  Unrolled,
 
 where R_j is the running total of returned units and R their sum.  That is
 two running sums and a grouped ``min`` -- no per-unit simulation.  Lines are
-first summed per (customer, product, time), so the window holds at most one
-row per distinct time of a pair.
+first summed per (customer, product, time); the running sums are split by
+calendar month with month totals as offsets, so no task has to hold a busy
+pair's whole history.
 """
 
 from __future__ import annotations
@@ -41,17 +42,28 @@ def match_returns_to_sales(lines: DataFrame, prefix: str = RETURN_PREFIX) -> Dat
         F.when(ret, -F.col("quantity")).otherwise(0).cast("bigint").alias("_returned"),
         ret.alias("_is_return"),
     )
-    per_time = events.groupBy(*keys, "invoice_ts").agg(
+    month = (F.year("invoice_ts") * 12 + F.month("invoice_ts")).alias("_month")
+    per_time = events.groupBy(*keys, month, "invoice_ts").agg(
         F.sum("_sold").alias("_sold"),
         F.sum("_returned").alias("_returned"),
         F.max(F.col("_is_return").cast("int")).alias("_has_return"),
     )
-    upto = Window.partitionBy(*keys).orderBy("invoice_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_time.select(
+    # Running sums in two levels so that one busy (customer, product) pair is
+    # spread over tasks: month totals give each month's starting offset, and
+    # the window inside a month holds at most that month's distinct times.
+    monthly = per_time.groupBy(*keys, "_month").agg(
+        (F.sum("_sold") - F.sum("_returned")).alias("_month_slack")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = monthly.select(*keys, "_month", F.coalesce(F.sum("_month_slack").over(earlier), F.lit(0)).alias("_offset"))
+    upto = Window.partitionBy(*keys, "_month").orderBy("invoice_ts").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = per_time.join(offsets, [*keys, "_month"]).select(
         *keys,
         "_returned",
         "_has_return",
-        (F.sum("_sold").over(upto) - F.sum("_returned").over(upto)).alias("_slack"),
+        (F.col("_offset") + F.sum("_sold").over(upto) - F.sum("_returned").over(upto)).alias("_slack"),
     )
     totals = running.groupBy(*keys).agg(
         F.sum("_returned").alias("returned_units"),
