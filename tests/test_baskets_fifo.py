@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import itertools
+from decimal import Decimal as D
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tillroll.operators import baskets, fifo
-from tillroll.sources.tables import read_invoice_lines, table_path
+from tillroll.sources.tables import INVOICE_LINE_TYPES, read_invoice_lines, table_path
 
 from conftest import folder
 
+SCHEMA = ", ".join(f"{n} {t}" for n, t in INVOICE_LINE_TYPES)
+
 
 @pytest.fixture(scope="module")
 def small(spark):
@@ -100,3 +106,31 @@ def test_fifo_matches_unit_simulation(small):
         for r in fifo.match_returns_to_sales(small).collect()
     }
     assert got == expected
+
+
+event = st.tuples(
+    st.integers(min_value=1, max_value=2),  # customer
+    st.sampled_from(["P1", "P2"]),  # product
+    st.integers(min_value=0, max_value=5),  # day offset: spans a month boundary
+    st.integers(min_value=1, max_value=9),  # units
+    st.booleans(),  # a return?
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(event, min_size=1, max_size=25))
+def test_fifo_property(spark, events):
+    start = dt.datetime(2023, 1, 29, 12, 0)
+    rows, brute = [], []
+    for i, (cust, code, day, units, is_ret) in enumerate(events):
+        ts = start + dt.timedelta(days=day)
+        invoice = f"C{i}" if is_ret else str(i)
+        qty = -units if is_ret else units
+        rows.append((invoice, code, "x", qty, ts, D("1.5"), cust, "UK"))
+        brute.append((cust, code, ts, units, "return" if is_ret else "sale"))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {
+        (r.customer_id, r.stock_code): (r.returned_units, r.matched_units, r.unmatched_units)
+        for r in fifo.match_returns_to_sales(df).collect()
+    }
+    assert got == _fifo_brute(brute)
