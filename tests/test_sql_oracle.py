@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same multiset as DuckDB running it."""
+"""Every job that has expected-result SQL returns the same multiset as DuckDB running it."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, as plain text for DuckDB.
+"""Expected-result SQL for the reports, as plain text for DuckDB.
 
 Each ``sql/<name>.sql`` file states what the report of the same name returns,
 over views named after the stored tables.  Tests run it with DuckDB and
