@@ -60,3 +60,41 @@ def test_dedup_drops_copies_across_batches(spark, parts, scratch_dir):
         os.path.join(scratch_dir, "ckpt"),
     )
     assert normalize(got.collect()) == normalize(analytics.dedupe_lines(everything).collect())
+
+
+HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+
+
+def _delivery(spark, inbox: str, name: str, landed, body: list[str]) -> None:
+    # Made-up extract lines of one delivery, dropped as one Parquet file.
+    rows = [("x.csv", landed, 1, HEADER)] + [("x.csv", landed, i + 2, line) for i, line in enumerate(body)]
+    df = spark.createDataFrame(rows, streams.CSV_LINE_SCHEMA).coalesce(1)
+    staging = os.path.join(inbox + "_staging", name)
+    df.write.parquet(staging)
+    part = next(n for n in os.listdir(staging) if n.endswith(".parquet"))
+    os.makedirs(inbox, exist_ok=True)
+    os.link(os.path.join(staging, part), os.path.join(inbox, f"{name}.parquet"))
+
+
+def test_stream_ingest_keeps_newest_delivery_across_restarts(spark, scratch_dir):
+    import datetime as dt
+
+    from tillroll.streaming import ingest
+
+    inbox = os.path.join(scratch_dir, "inbox")
+    dirs = [os.path.join(scratch_dir, n) for n in ("table", "quarantine", "staging", "ckpt")]
+
+    def run():
+        stream = streams.read_csv_line_stream(spark, inbox, files_per_batch=1)
+        return {(r.line_no, r.quantity) for r in ingest.run_ingest(spark, stream, *dirs).collect()}
+
+    new = dt.datetime(2023, 5, 2)
+    old = dt.datetime(2023, 5, 1)
+    _delivery(spark, inbox, "a", new, ["1,A,MUG,5,1/3/2023 10:00,1.00,7,UK", "2,A,MUG,x,1/3/2023 10:00,1.00,7,UK"])
+    assert run() == {(2, 5)}
+    _delivery(spark, inbox, "b", old, ["1,A,MUG,9,1/3/2023 10:00,1.00,7,UK"])
+    assert run() == {(2, 5)}
+    _delivery(spark, inbox, "c", dt.datetime(2023, 5, 3), ["1,A,MUG,6,1/3/2023 10:00,1.00,7,UK"])
+    assert run() == {(2, 6)}
+    bad = spark.read.parquet(dirs[1]).filter("line_no > 0").collect()
+    assert bad == []
