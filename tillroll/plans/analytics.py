@@ -314,6 +314,31 @@ def net_revenue_by_customer(lines: DataFrame, prefix: str = RETURN_PREFIX) -> Da
     )
 
 
+def net_revenue_by_month(lines: DataFrame, prefix: str = RETURN_PREFIX) -> DataFrame:
+    """Per calendar month: gross sales, value of returned goods and the net.
+
+    Sales are sale lines; returned goods are return-invoice lines with a
+    negative quantity and a positive price, valued at their price.  A null
+    time forms its own month.
+    """
+    rev = line_revenue()
+    sale = is_sale()
+    ret = is_return(prefix=prefix) & (F.col("quantity") < 0) & (F.col("unit_price") > 0)
+    sums = lines.filter(sale | ret).groupBy(
+        F.year("invoice_ts").alias("invoice_year"), F.month("invoice_ts").alias("invoice_month")
+    ).agg(F.sum(F.when(sale, rev)).alias("_sales"), F.sum(F.when(ret, rev)).alias("_returns"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    gross = F.coalesce(round_money("_sales"), zero)
+    returned = F.coalesce(round_money(-F.col("_returns")), zero)
+    return sums.select(
+        "invoice_year",
+        "invoice_month",
+        gross.alias("gross_sales"),
+        returned.alias("returns_value"),
+        (gross - returned).cast("decimal(38,2)").alias("net_revenue"),
+    )
+
+
 def ticket_percentiles(lines: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of the rounded invoice totals.
 

@@ -139,6 +139,7 @@ anonymous_sales_share = _over_lines(analytics.anonymous_sales_share)
 product_price_history = _over_lines(analytics.product_price_history)
 price_anomalies = _over_lines(analytics.price_anomalies)
 net_revenue_by_customer = _over_lines(analytics.net_revenue_by_customer)
+net_revenue_by_month = _over_lines(analytics.net_revenue_by_month)
 ticket_percentiles = _over_lines(analytics.ticket_percentiles)
 customer_rfm = _over_lines(analytics.customer_rfm)
 rfm_segments = _over_lines(analytics.rfm_segments)
