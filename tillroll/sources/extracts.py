@@ -29,7 +29,6 @@ EXTRACT_HEADER = [
     ("CustomerID", "customer_id"),
     ("Country", "country"),
 ]
-TEXT_FIELDS = [name for _, name in EXTRACT_HEADER]
 DELIVERY = ["file_path", "landed_at"]
 
 # A comma splits fields only when an even number of quotes follows it.
@@ -137,19 +136,6 @@ def _typed_columns() -> list[Column]:
     ]
 
 
-def type_fields(parsed: DataFrame) -> DataFrame:
-    """Replace the typed text fields of parsed lines by their values (null when malformed)."""
-    keep = [c for c in parsed.columns if c not in ("quantity", "invoice_date", "unit_price", "customer_id", "country")]
-    return parsed.select(
-        *keep,
-        truncated_integer("quantity", "int").alias("quantity"),
-        invoice_timestamp("invoice_date").alias("invoice_ts"),
-        decimal_price("unit_price").alias("unit_price"),
-        truncated_integer("customer_id", "bigint").alias("customer_id"),
-        "country",
-    )
-
-
 def normalize_lines(csv_lines: DataFrame) -> DataFrame:
     """Parsed lines typed: INT quantity, TIMESTAMP_NTZ time, DECIMAL price, BIGINT customer."""
     fit = _classified(csv_lines).filter(_fields_fit())
