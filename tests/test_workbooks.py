@@ -134,3 +134,68 @@ def test_landing_skips_committed_and_reruns_cleanly(spark, archives, scratch_dir
     statuses = {(r.path, r.stage, r.status) for r in spark.read.parquet(log_dir).collect()}
     assert ("drop/one.zip", "convert", "committed") in statuses
     assert ("drop/broken.zip", "extract", "failed") in statuses
+
+
+def make_lines_workbook() -> bytes:
+    """A made-up 'Lines' sheet in the extract layout: numbers as numbers, a date cell, a formula price."""
+    header = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    cells = "".join(f'<c r="{chr(65 + i)}1" t="inlineStr"><is><t>{h}</t></is></c>' for i, h in enumerate(header))
+    rows = [f'<row r="1">{cells}</row>']
+    data = [
+        (3000000001, 57209, "MUG, RED", 4, 44927.5, "2.5", 1000042, "Netherlands"),
+        (3000000001, "48695A", "FROST CUP", 2, 44927.5, "1.25", 1000042, "Netherlands"),
+        ("C3000000002", 57209, "MUG, RED", -1, 44930.25, "2.5", None, "United Kingdom"),
+    ]
+    for r, (inv, code, desc, qty, when, price, cust, country) in enumerate(data, start=2):
+        def text(col, value):
+            return f'<c r="{col}{r}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+        def num(col, value, style=""):
+            return f'<c r="{col}{r}"{style}><v>{value}</v></c>'
+
+        parts = [
+            text("A", inv) if isinstance(inv, str) else num("A", inv),
+            text("B", code) if isinstance(code, str) else num("B", code),
+            text("C", desc),
+            num("D", qty),
+            num("E", when, ' s="1"'),
+            f'<c r="F{r}"><f>1*{price}</f><v>{price}</v></c>',
+            num("G", cust) if cust is not None else "",
+            text("H", country),
+        ]
+        rows.append(f'<row r="{r}">{"".join(parts)}</row>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets><sheet name="Lines" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr("xl/styles.xml", f'<styleSheet {NS}><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {NS}><sheetData>{"".join(rows)}</sheetData></worksheet>')
+    return buf.getvalue()
+
+
+def test_landed_extracts_feed_the_reports(spark, scratch_dir):
+    from decimal import Decimal as D
+
+    from tillroll.plans import batch, reports
+
+    archive = make_archive([("export/lines.xlsx", make_lines_workbook())])
+    archives = spark.createDataFrame(
+        [("drop/lines.zip", dt.datetime(2023, 1, 9), len(archive), bytearray(archive))],
+        "path string, modified_at timestamp, size_bytes bigint, content binary",
+    )
+    out = os.path.join(scratch_dir, "landed")
+    landed = landing.land_archives(spark, archives, None, out, os.path.join(scratch_dir, "log")).collect()
+    assert [(r.outcome, r.data_rows) for r in landed] == [("landed", 3)]
+    lines = batch.load_lines(spark, out)
+    got = sorted((r.invoice_no, r.stock_code, r.quantity, r.invoice_ts, r.unit_price, r.customer_id) for r in lines.collect())
+    assert got == [
+        ("3000000001", "48695A", 2, dt.datetime(2023, 1, 1, 12, 0), D("1.2500"), 1000042),
+        ("3000000001", "57209", 4, dt.datetime(2023, 1, 1, 12, 0), D("2.5000"), 1000042),
+        ("C3000000002", "57209", -1, dt.datetime(2023, 1, 4, 6, 0), D("2.5000"), None),
+    ]
+    assert reports.total_revenue(lines).first().total_revenue == D("12.50")
+    assert reports.return_rate(lines).first().return_pct == D("50.00")
