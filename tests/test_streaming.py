@@ -98,3 +98,37 @@ def test_stream_ingest_keeps_newest_delivery_across_restarts(spark, scratch_dir)
     assert run() == {(2, 6)}
     bad = spark.read.parquet(dirs[1]).filter("line_no > 0").collect()
     assert bad == []
+
+
+def test_late_windows_drop_lines_behind_the_watermark(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tillroll.sources.tables import INVOICE_LINE_TYPES
+
+    schema = ", ".join(f"{n} {t}" for n, t in INVOICE_LINE_TYPES)
+    inbox = os.path.join(scratch_dir, "inbox")
+
+    arrival = [1_700_000_000]
+
+    def drop(name, hours):
+        base = dt.datetime(2023, 6, 1)
+        rows = [(name, "A", "x", 1, base + dt.timedelta(hours=h), D("2"), 1, "UK") for h in hours]
+        staging = os.path.join(scratch_dir, "staging", name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
+        part = next(n for n in os.listdir(staging) if n.endswith(".parquet"))
+        os.makedirs(inbox, exist_ok=True)
+        target = os.path.join(inbox, f"{name}.parquet")
+        os.link(os.path.join(staging, part), target)
+        arrival[0] += 60  # files are taken in order of modification time
+        os.utime(target, (arrival[0], arrival[0]))
+
+    drop("a", [240, 241])  # day 10: the watermark moves to day 9
+    drop("x", [242])  # late lines are judged against the previous batch's watermark
+    drop("b", [1, 230])  # hour 1 is more than a day late and is dropped; hour 230 is kept
+    drop("c", [300])  # moves the watermark past the windows above so they are emitted
+    stream = streams.late_windows_stream(streams.read_line_stream(spark, inbox, files_per_batch=1))
+    got = streams.run_append(spark, stream, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "k"))
+    starts = {(r.window_start - dt.datetime(2023, 6, 1)).total_seconds() // 3600 for r in got.collect()}
+    assert 1 not in starts
+    assert {230, 240, 241, 242} <= starts

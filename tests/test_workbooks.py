@@ -199,3 +199,10 @@ def test_landed_extracts_feed_the_reports(spark, scratch_dir):
     ]
     assert reports.total_revenue(lines).first().total_revenue == D("12.50")
     assert reports.return_rate(lines).first().return_pct == D("50.00")
+
+
+def test_long_sheets_read_twice_give_the_same_rows(monkeypatch):
+    once = list(workbooks.sheet_rows(make_workbook()))
+    monkeypatch.setattr(workbooks, "_BUFFER_ROWS", 1)
+    twice = list(workbooks.sheet_rows(make_workbook()))
+    assert once == twice and len(once) == 3

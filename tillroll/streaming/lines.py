@@ -114,7 +114,9 @@ def late_windows_stream(lines: DataFrame, watermark: str = "1 day") -> DataFrame
     """Hourly windows with an event-time watermark; lines older than it are dropped.
 
     The invoice time is read as UTC to form the event-time instant.  Windows
-    are emitted once, when the watermark passes their end (append mode).
+    are emitted once, when the watermark passes their end (append mode).  A
+    line is dropped when its event time is older than the watermark of the
+    previous micro-batch, which is how Spark judges late input.
     """
     event = F.timestamp_seconds(ntz_epoch_seconds("invoice_ts")).alias("event_time")
     sales = lines.filter(is_sale() & F.col("invoice_ts").isNotNull()).select(event, line_revenue().alias("revenue"))
