@@ -10,13 +10,13 @@ report; each report's row count is read back from the folder it wrote.
 from __future__ import annotations
 
 import argparse
-import os
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import runtime
 from tillroll.functions.lines import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.plans import reports
 from tillroll.sources.csv_files import lines_from_csv, read_csv, read_report, write_report
@@ -101,9 +101,16 @@ def run_reports(
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
-def load_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Typed lines from a folder of stored tables (``csv_lines``) or from CSV files."""
-    if os.path.isdir(source) and os.path.exists(table_path(source, "csv_lines")):
+def load_lines(spark: SparkSession, source: str, source_format: str = "auto") -> DataFrame:
+    """Typed lines from a folder of stored tables (``csv_lines``) or from CSV files.
+
+    ``source_format`` is ``tables``, ``csv`` or ``auto`` (tables when the
+    folder holds ``csv_lines.parquet``).
+    """
+    if source_format == "auto":
+        found = runtime.read_parquet_if_exists(spark, table_path(source, "csv_lines"))
+        source_format = "tables" if found is not None else "csv"
+    if source_format == "tables":
         return ingest_csv_lines(read_csv_lines(spark, source)).select(*reports.LINE_COLUMNS)
     return lines_from_csv(read_csv(spark, source))
 
@@ -115,9 +122,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--home", default=HOME_COUNTRY, help="home country left out of the foreign top-k")
     parser.add_argument("--prefix", default=RETURN_PREFIX, help="invoice prefix of return invoices")
     parser.add_argument("--k", type=int, default=5, help="number of foreign countries to keep")
+    parser.add_argument("--format", default="auto", choices=["auto", "tables", "csv"], help="kind of input")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tillroll-reports").getOrCreate()
-    result = run_reports(load_lines(spark, args.input), args.output, home=args.home, prefix=args.prefix, k=args.k)
+    lines = load_lines(spark, args.input, args.format)
+    result = run_reports(lines, args.output, home=args.home, prefix=args.prefix, k=args.k)
     for row in result.collect():
         print(f"{row.report:24s}{row.rows:>12,}")
 

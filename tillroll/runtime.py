@@ -45,9 +45,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_root(spark)
 
 
-def path_exists(path: str) -> bool:
-    """True when ``path`` (local, or any filesystem Arrow knows by URI) exists."""
-    from pyarrow import fs as pafs
+def _arrow_exists(path: str) -> bool | None:
+    """Existence by Arrow's filesystems; None when Arrow cannot tell (scheme it does not know)."""
+    try:
+        from pyarrow import fs as pafs
 
-    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+        filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+        return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+    except Exception:
+        return None
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None = None):
+    """``spark.read.parquet(path)``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    if _arrow_exists(path) is False:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -29,9 +29,7 @@ QUARANTINE_COLUMNS = ["landed_at", "line_no", "reason", "line", "file_path"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if not runtime.path_exists(path):
-        return None
-    return spark.read.parquet(path)
+    return runtime.read_parquet_if_exists(spark, path)
 
 
 def held_deliveries(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -34,9 +34,8 @@ def pending_archives(archives: DataFrame, log: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Entries appended by earlier runs under ``log_dir`` (empty when none)."""
-    if not runtime.path_exists(log_dir):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+    log = runtime.read_parquet_if_exists(spark, log_dir, LOG_SCHEMA)
+    return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
 
 
 def _entries(df: DataFrame, stage: str, status, run_id: str, output_path=None) -> DataFrame:
