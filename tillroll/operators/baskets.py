@@ -9,12 +9,15 @@ A basket is the set of distinct stock codes on one invoice's sale lines.
   yields at most K*(K-1)/2 pairs, whatever its size.
 * :func:`frequent_itemsets` and :func:`association_rules` use Spark ML's
   parallel FP-Growth, which never enumerates infrequent sets.
+* :func:`product_recommendations` turns those rules into per-customer
+  recommendations by joining each customer's codes with the rules that
+  mention them.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_sale
@@ -91,3 +94,59 @@ def association_rules(lines: DataFrame, min_support: float = 0.01, min_confidenc
         F.col("lift").cast("double").alias("lift"),
         F.col("support").cast("double").alias("support"),
     )
+
+
+def customer_items(lines: DataFrame) -> DataFrame:
+    """Distinct (customer_id, stock_code) over known customers' sale lines."""
+    return (
+        lines.filter(is_sale() & F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
+        .select("customer_id", "stock_code")
+        .distinct()
+    )
+
+
+def recommendations_from_rules(items: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` codes per customer from rules whose whole antecedent the customer bought.
+
+    Each (customer, bought code) meets only the rules that mention that code,
+    so the work grows with the rule set, never with customers x products.
+    A candidate's score is the best confidence of a rule recommending it
+    (ties by lift, then code); codes the customer already bought are left out.
+    """
+    keyed = rules.select(
+        F.concat_ws("\u0001", F.array_sort("antecedent"), F.col("consequent")).alias("_rule"),
+        F.size("antecedent").alias("_size"),
+        "antecedent",
+        F.col("consequent").alias("stock_code_rec"),
+        "confidence",
+        "lift",
+    )
+    parts = keyed.select("_rule", "_size", "stock_code_rec", "confidence", "lift", F.explode("antecedent").alias("stock_code"))
+    met = (
+        items.join(parts, "stock_code")
+        .groupBy("customer_id", "_rule", "_size", "stock_code_rec", "confidence", "lift")
+        .agg(F.count(F.lit(1)).alias("_met"))
+        .filter(F.col("_met") == F.col("_size"))
+    )
+    owned = items.select("customer_id", F.col("stock_code").alias("stock_code_rec"))
+    fresh = met.join(owned, ["customer_id", "stock_code_rec"], "left_anti")
+    scored = fresh.groupBy("customer_id", "stock_code_rec").agg(
+        F.max("confidence").alias("score"), F.max("lift").alias("lift")
+    )
+    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("lift").desc(), F.col("stock_code_rec").asc())
+    return (
+        scored.withColumn("position", F.row_number().over(w).cast("int"))
+        .filter(F.col("position") <= k)
+        .select("customer_id", "position", F.col("stock_code_rec").alias("stock_code"), "score", "lift")
+    )
+
+
+def product_recommendations(
+    lines: DataFrame, k: int = 10, min_support: float = 0.01, min_confidence: float = 0.1
+) -> DataFrame:
+    """Up to ``k`` recommended stock codes per known customer from co-purchase rules."""
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets(lines))
+    rules = model.associationRules.select(
+        "antecedent", F.col("consequent")[0].alias("consequent"), "confidence", "lift"
+    )
+    return recommendations_from_rules(customer_items(lines), rules, k)

@@ -239,6 +239,7 @@ product_pairs.__name__ = "product_pairs"
 frequent_itemsets = _over_lines(baskets.frequent_itemsets)
 association_rules = _over_lines(baskets.association_rules)
 match_returns_to_sales = _over_lines(fifo.match_returns_to_sales)
+product_recommendations = _over_lines(baskets.product_recommendations)
 
 
 # ---------------------------------------------------------------- forecasting
