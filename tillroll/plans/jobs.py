@@ -11,8 +11,13 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import reports
-from tillroll.sources.tables import read_invoice_lines
+from tillroll import runtime
+from tillroll.operators import baskets, fifo
+from tillroll.plans import analytics, batch, customer_models, forecasting, reports
+from tillroll.sources import extracts, landing, workbooks
+from tillroll.sources.tables import read_csv_lines, read_invoice_lines, read_landing_log, read_workbook_archives
+from tillroll.streaming import ingest as stream_ingest
+from tillroll.streaming import lines as stream_lines
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,9 +60,6 @@ kpi_summary = _over_lines(reports.kpi_summary)
 
 # ------------------------------------------------------------ landed extracts
 
-from tillroll.sources import extracts
-from tillroll.sources.tables import read_csv_lines
-
 
 def _over_csv_lines(step: Callable[[DataFrame], DataFrame]) -> Job:
     def job(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +81,6 @@ delivery_summary = _over_csv_lines(extracts.delivery_summary)
 
 # ------------------------------------------------------------- workbook landing
 
-from tillroll import runtime
-from tillroll.sources import landing, workbooks
-from tillroll.sources.tables import read_landing_log, read_workbook_archives
-
 
 def extract_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The first ``.xlsx`` member of each archive, or why there is none."""
@@ -119,7 +117,6 @@ def land_archives(spark: SparkSession, folder: str, work_dir: str | None = None)
 
 # ----------------------------------------------------------- further reports
 
-from tillroll.plans import analytics
 
 country_month_revenue = _over_lines(analytics.country_month_revenue)
 product_revenue_ranking = _over_lines(analytics.product_revenue_ranking)
@@ -163,8 +160,6 @@ approx_top_products = _over_lines(analytics.approx_top_products)
 
 # ------------------------------------------------------------------ batch job
 
-from tillroll.plans import batch
-
 
 def report_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Type the landed extracts and write the thirteen reports; one row per report."""
@@ -179,9 +174,6 @@ def _landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming
 
-from tillroll.streaming import ingest as stream_ingest
-from tillroll.streaming import lines as stream_lines
-
 
 def _stream_aggregate(spark: SparkSession, folder: str, build, keys: list[str], name: str) -> DataFrame:
     work = runtime.new_work_dir(spark, name)
@@ -232,7 +224,6 @@ def stream_ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ basket analysis
 
-from tillroll.operators import baskets, fifo
 
 product_pairs = _over_lines(baskets.top_pairs)
 product_pairs.__name__ = "product_pairs"
@@ -244,12 +235,10 @@ product_recommendations = _over_lines(baskets.product_recommendations)
 
 # ---------------------------------------------------------------- forecasting
 
-from tillroll.plans import forecasting
 
 demand_forecast = _over_lines(forecasting.demand_forecast)
 customer_segments = _over_lines(forecasting.customer_segments)
 
-from tillroll.plans import customer_models
 
 return_propensity = _over_lines(customer_models.return_propensity)
 customer_lifetime_value = _over_lines(customer_models.customer_lifetime_value)
