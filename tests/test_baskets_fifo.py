@@ -137,16 +137,13 @@ def test_fifo_property(spark, events):
 
 
 def test_recommendations_match_rule_brute_force(small):
-    from pyspark.ml.fpm import FPGrowth
-    from pyspark.sql import functions as F
-
-    model = FPGrowth(itemsCol="items", minSupport=0.01, minConfidence=0.1).fit(baskets.baskets(small))
-    rules_df = model.associationRules.select("antecedent", F.col("consequent")[0].alias("consequent"), "confidence", "lift")
+    rules_df = baskets.pairwise_rules(small)
     items_df = baskets.customer_items(small)
     got = {}
     for r in baskets.recommendations_from_rules(items_df, rules_df, k=10).collect():
         got.setdefault(r.customer_id, []).append((r.position, r.stock_code))
-    rules = [(set(r.antecedent), r.consequent, r.confidence, r.lift) for r in rules_df.collect()]
+    rules = [(r.antecedent, r.consequent, r.confidence, r.lift) for r in rules_df.collect()]
+    assert rules
     owned = collections.defaultdict(set)
     for r in items_df.collect():
         owned[r.customer_id].add(r.stock_code)
@@ -154,10 +151,25 @@ def test_recommendations_match_rule_brute_force(small):
     for customer, codes in owned.items():
         best = {}
         for antecedent, consequent, confidence, lift in rules:
-            if antecedent <= codes and consequent not in codes:
+            if antecedent in codes and consequent not in codes:
                 conf, lf = best.get(consequent, (-1.0, -1.0))
                 best[consequent] = (max(conf, confidence), max(lf, lift))
         ranked = sorted(best.items(), key=lambda kv: (-kv[1][0], -kv[1][1], kv[0]))[:10]
         if ranked:
             expected[customer] = [(i + 1, code) for i, (code, _) in enumerate(ranked)]
     assert {c: sorted(v) for c, v in got.items()} == expected
+
+
+def test_pairwise_rules_equal_fp_growth_single_antecedents(small):
+    from pyspark.ml.fpm import FPGrowth
+    from pyspark.sql import functions as F
+
+    model = FPGrowth(itemsCol="items", minSupport=0.01, minConfidence=0.1).fit(baskets.baskets(small))
+    expected = {
+        (r.a, r.c): (round(r.confidence, 12), round(r.lift, 9))
+        for r in model.associationRules.filter(F.size("antecedent") == 1)
+        .select(F.col("antecedent")[0].alias("a"), F.col("consequent")[0].alias("c"), "confidence", "lift")
+        .collect()
+    }
+    got = {(r.antecedent, r.consequent): (round(r.confidence, 12), round(r.lift, 9)) for r in baskets.pairwise_rules(small).collect()}
+    assert got == expected

@@ -16,11 +16,14 @@ A basket is the set of distinct stock codes on one invoice's sale lines.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_sale
+from tillroll.operators.ranking import materialize
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -37,6 +40,34 @@ def baskets(lines: DataFrame) -> DataFrame:
     return basket_items(lines).groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items"))
 
 
+def min_count(total, share: float):
+    """Smallest count reaching ``share`` of ``total``: ceil(share * total), exactly.
+
+    ``total`` is an int or a Column; the share is taken as the decimal it is
+    written as, so 0.01 of 700 baskets is 7, not the 8 a float product gives.
+    """
+    ratio = Fraction(str(share))
+    num, den = ratio.numerator, ratio.denominator
+    if isinstance(total, int):
+        return -((-total * num) // den)
+    return F.call_function("div", total * num + (den - 1), F.lit(den))
+
+
+def _fp_growth(lines: DataFrame, min_support: float, min_confidence: float):
+    """FP-Growth whose support threshold is the exact minimum basket count."""
+    data = baskets(lines).cache()
+    try:
+        total = data.count()
+        need = min_count(total, min_support)
+        # Half a basket below the exact count, so the float product inside
+        # FP-Growth rounds up to exactly ``need``.
+        support = (need - 0.5) / total if total else min_support
+        return FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(data), data
+    except Exception:
+        data.unpersist()
+        raise
+
+
 def _pair_counts(items: DataFrame, codes: DataFrame) -> DataFrame:
     kept = items.join(F.broadcast(codes), "stock_code")
     a = kept.select("invoice_no", F.col("stock_code").alias("code_a"))
@@ -80,20 +111,22 @@ def top_pairs(lines: DataFrame, k: int = 100, start_codes: int = 256) -> DataFra
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """All code sets on at least ``min_support`` of the non-empty baskets."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets(lines))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    model, data = _fp_growth(lines, min_support, 1.0)
+    result = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    return materialize_and_release(result, data)
 
 
 def association_rules(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.5) -> DataFrame:
     """Rules A -> c from the frequent itemsets with confidence >= ``min_confidence``."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets(lines))
-    return model.associationRules.select(
+    model, data = _fp_growth(lines, min_support, min_confidence)
+    result = model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
         F.col("confidence").cast("double").alias("confidence"),
         F.col("lift").cast("double").alias("lift"),
         F.col("support").cast("double").alias("support"),
     )
+    return materialize_and_release(result, data)
 
 
 def customer_items(lines: DataFrame) -> DataFrame:
@@ -106,30 +139,24 @@ def customer_items(lines: DataFrame) -> DataFrame:
 
 
 def recommendations_from_rules(items: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` codes per customer from rules whose whole antecedent the customer bought.
-
-    Each (customer, bought code) meets only the rules that mention that code,
-    so the work grows with the rule set, never with customers x products.
-    A candidate's score is the best confidence of a rule recommending it
-    (ties by lift, then code); codes the customer already bought are left out.
+    """Top ``k`` codes per customer from pairwise rules "bought X, also bought Y".
+
+    ``rules`` holds ``antecedent`` (one code), ``consequent``, ``confidence``
+    and ``lift``.  Each (customer, bought code) meets only the rules of that
+    code, so the work grows with the rule set, never with customers x
+    products.  A candidate's score is the best confidence of a rule
+    recommending it (ties by lift, then code); codes the customer already
+    bought are left out.
     """
-    keyed = rules.select(
-        F.concat_ws("\u0001", F.array_sort("antecedent"), F.col("consequent")).alias("_rule"),
-        F.size("antecedent").alias("_size"),
-        "antecedent",
+    pairwise = rules.select(
+        F.col("antecedent").alias("stock_code"),
         F.col("consequent").alias("stock_code_rec"),
         "confidence",
         "lift",
     )
-    parts = keyed.select("_rule", "_size", "stock_code_rec", "confidence", "lift", F.explode("antecedent").alias("stock_code"))
-    met = (
-        items.join(parts, "stock_code")
-        .groupBy("customer_id", "_rule", "_size", "stock_code_rec", "confidence", "lift")
-        .agg(F.count(F.lit(1)).alias("_met"))
-        .filter(F.col("_met") == F.col("_size"))
-    )
+    candidates = items.join(pairwise, "stock_code")
     owned = items.select("customer_id", F.col("stock_code").alias("stock_code_rec"))
-    fresh = met.join(owned, ["customer_id", "stock_code_rec"], "left_anti")
+    fresh = candidates.join(owned, ["customer_id", "stock_code_rec"], "left_anti")
     scored = fresh.groupBy("customer_id", "stock_code_rec").agg(
         F.max("confidence").alias("score"), F.max("lift").alias("lift")
     )
@@ -141,12 +168,55 @@ def recommendations_from_rules(items: DataFrame, rules: DataFrame, k: int = 10)
     )
 
 
+def materialize_and_release(result: DataFrame, cached: DataFrame) -> DataFrame:
+    """Store a model's output once, then release the cached input it was fitted on."""
+    stored = materialize(result)
+    cached.unpersist()
+    return stored
+
+
+def pairwise_rules(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.1) -> DataFrame:
+    """Rules "baskets with X also hold Y" with support and confidence thresholds.
+
+    Counted directly, the same rules FP-Growth yields with a one-code
+    antecedent: a pair can only reach ``min_support`` if both codes do, so
+    pairs are formed only among frequent codes.  Their number is at most the
+    item count divided by the minimum count (a proven bound), which also bounds
+    the pairs one basket can yield.
+    """
+    items = basket_items(lines)
+    total = items.agg(F.count_distinct("invoice_no")).scalar()
+    counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n")).withColumn("_baskets", total)
+    need = min_count(F.col("_baskets"), min_support)
+    frequent = counts.filter(F.col("_n") >= need).select("stock_code", "_n", "_baskets")
+    kept = items.join(F.broadcast(frequent.select("stock_code")), "stock_code")
+    a = kept.select("invoice_no", F.col("stock_code").alias("antecedent"))
+    b = kept.select("invoice_no", F.col("stock_code").alias("consequent"))
+    pairs = (
+        a.join(b, "invoice_no")
+        .filter(F.col("antecedent") != F.col("consequent"))
+        .groupBy("antecedent", "consequent")
+        .agg(F.count(F.lit(1)).alias("_both"))
+    )
+    left = frequent.select(F.col("stock_code").alias("antecedent"), F.col("_n").alias("_na"), "_baskets")
+    right = frequent.select(F.col("stock_code").alias("consequent"), F.col("_n").alias("_nc"))
+    rules = pairs.join(left, "antecedent").join(right, "consequent")
+    confidence = F.col("_both") / F.col("_na")
+    return (
+        rules.filter(F.col("_both") >= min_count(F.col("_baskets"), min_support))
+        .withColumn("confidence", confidence.cast("double"))
+        .filter(F.col("confidence") >= min_confidence)
+        .select(
+            "antecedent",
+            "consequent",
+            "confidence",
+            (F.col("confidence") * F.col("_baskets") / F.col("_nc")).cast("double").alias("lift"),
+        )
+    )
+
+
 def product_recommendations(
     lines: DataFrame, k: int = 10, min_support: float = 0.01, min_confidence: float = 0.1
 ) -> DataFrame:
     """Up to ``k`` recommended stock codes per known customer from co-purchase rules."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets(lines))
-    rules = model.associationRules.select(
-        "antecedent", F.col("consequent")[0].alias("consequent"), "confidence", "lift"
-    )
-    return recommendations_from_rules(customer_items(lines), rules, k)
+    return recommendations_from_rules(customer_items(lines), pairwise_rules(lines, min_support, min_confidence), k)

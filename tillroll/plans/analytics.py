@@ -626,11 +626,9 @@ def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per code is a grouped count with map-side combining: the shuffle
     carries at most one row per code and task, so the counts are exact at
-    the cost of an approximation.  The total is a one-row aggregate joined by
-    broadcast.
+    the cost of an approximation.  The total is a scalar subquery.
     """
     coded = valid_sales(lines).filter(F.col("stock_code").isNotNull())
     counts = coded.groupBy("stock_code").agg(F.count(F.lit(1)).alias("estimated_lines"))
-    total = coded.agg(F.count(F.lit(1)).alias("_all")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return joined.filter(F.col("estimated_lines") >= F.col("_all") * share).select("stock_code", "estimated_lines")
+    total = coded.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("estimated_lines") >= total * share).select("stock_code", "estimated_lines")
