@@ -26,3 +26,19 @@ def test_report_batch_writes_every_report(spark, scratch_dir, capsys):
     assert "return share" in capsys.readouterr().out
     total = open(glob.glob(os.path.join(scratch_dir, "total_revenue", "part-*.csv"))[0]).read().splitlines()
     assert total[0] == "total_revenue" and "E" not in total[1]
+
+
+def test_counts_keep_a_null_invoice(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from tillroll.sources.tables import INVOICE_LINE_TYPES
+
+    schema = ", ".join(f"{n} {t}" for n, t in INVOICE_LINE_TYPES)
+    when = dt.datetime(2023, 1, 2, 10, 0)
+    # Made-up lines: one without an invoice number.
+    lines = spark.createDataFrame(
+        [("1", "A", "x", 1, when, D("2"), 5, "UK"), (None, "A", "x", 1, when, D("2"), 5, "UK")], schema
+    )
+    result = {r.report: r.rows for r in batch.run_reports(lines, scratch_dir, show_headline=False).collect()}
+    assert result["invoice_list"] == 2

@@ -4,7 +4,7 @@ Run it with ``python -m tillroll.plans.batch --input PATH --output DIR``.
 The input is either a folder of stored tables holding ``csv_lines`` (landed
 extract lines, typed by the ingest rules) or a CSV file or folder with the
 extract header.  The typed lines are persisted once and shared by every
-report; each report's row count is read back from the folder it wrote.
+report; each report's row count is counted over the persisted lines.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import runtime
 from tillroll.functions.lines import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.plans import reports
-from tillroll.sources.csv_files import lines_from_csv, read_csv, read_report, write_report
+from tillroll.sources.csv_files import lines_from_csv, read_csv, write_report
 from tillroll.sources.extracts import ingest_csv_lines
 from tillroll.sources.tables import read_csv_lines, table_path
 
@@ -86,9 +86,11 @@ def run_reports(
 
     def write_one(spec: ReportSpec) -> tuple[str, int]:
         name, single, build = spec
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(build(typed), path, single_file=single)
-        return name, read_report(spark, path).count()
+        report = build(typed)
+        write_report(report, f"{out_dir.rstrip('/')}/{name}", single_file=single)
+        # Counted over the persisted lines (a count drops the report's sort);
+        # reading the files back would miss a row that is a single null.
+        return name, report.count()
 
     try:
         typed.count()
