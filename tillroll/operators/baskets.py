@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,26 +88,29 @@ def top_pairs(lines: DataFrame, k: int = 100, start_codes: int = 256) -> DataFra
     most frequent code not yet included (or every code is included).  Only
     code counts (at most ``K + 1`` rows) and the k best pairs reach the driver.
     """
-    items = basket_items(lines)
-    code_counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_baskets"))
-    order = [F.col("_baskets").desc(), F.col("stock_code").asc()]
-    limit = start_codes
-    while True:
-        head = code_counts.orderBy(*order).limit(limit + 1).collect()
-        kept = head[:limit]
-        left_out = head[limit]._baskets if len(head) > limit else 0
-        codes = items.sparkSession.createDataFrame([(r.stock_code,) for r in kept], "stock_code string")
-        ranked = _pair_counts(items, codes).orderBy(
-            F.col("invoices").desc(), F.col("code_a").asc(), F.col("code_b").asc()
-        ).limit(k)
-        best = ranked.collect()
-        enough = len(best) == k and best[-1].invoices > left_out
-        if left_out == 0 or enough:
-            rows = [(i + 1, r.code_a, r.code_b, r.invoices) for i, r in enumerate(best)]
-            return items.sparkSession.createDataFrame(
-                rows, "position int, code_a string, code_b string, invoices bigint"
-            )
-        limit *= 4
+    items = basket_items(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        code_counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_baskets"))
+        order = [F.col("_baskets").desc(), F.col("stock_code").asc()]
+        limit = start_codes
+        while True:
+            head = code_counts.orderBy(*order).limit(limit + 1).collect()
+            kept = head[:limit]
+            left_out = head[limit]._baskets if len(head) > limit else 0
+            codes = items.sparkSession.createDataFrame([(r.stock_code,) for r in kept], "stock_code string")
+            ranked = _pair_counts(items, codes).orderBy(
+                F.col("invoices").desc(), F.col("code_a").asc(), F.col("code_b").asc()
+            ).limit(k)
+            best = ranked.collect()
+            enough = len(best) == k and best[-1].invoices > left_out
+            if left_out == 0 or enough:
+                rows = [(i + 1, r.code_a, r.code_b, r.invoices) for i, r in enumerate(best)]
+                return items.sparkSession.createDataFrame(
+                    rows, "position int, code_a string, code_b string, invoices bigint"
+                )
+            limit *= 4
+    finally:
+        items.unpersist()
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
