@@ -18,7 +18,7 @@ T2 = dt.datetime(2023, 2, 20, 2, 11)
 def landed(spark):
     # Made-up extract lines: two deliveries of one file and one file with a reordered header.
     rows = [
-        ("a.csv", T1, 1, "﻿" + HEADER + "\r"),
+        ("a.csv", T1, 1, "\ufeff" + HEADER + "\r"),
         ("a.csv", T1, 2, '1,A1,"MUG, ""RED""",6.0,1/3/2022 11:27,2.5500000000000003,10012345.0,United Kingdom\r'),
         ("a.csv", T1, 3, "2,A1,MUG,x,1/3/2022 11:27,2.55,,France\r"),
         ("a.csv", T1, 4, "3,A1,MUG,1,#VALUE!,2.55,,France\r"),
