@@ -206,3 +206,45 @@ def test_long_sheets_read_twice_give_the_same_rows(monkeypatch):
     monkeypatch.setattr(workbooks, "_BUFFER_ROWS", 1)
     twice = list(workbooks.sheet_rows(make_workbook()))
     assert once == twice and len(once) == 3
+
+
+def test_landed_lines_read_back_in_order(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources import extracts
+
+    wb = make_lines_workbook()
+    archive = make_archive([("export/lines.xlsx", wb)])
+    archives = spark.createDataFrame(
+        [("drop/lines.zip", dt.datetime(2023, 1, 9), len(archive), bytearray(archive))],
+        "path string, modified_at timestamp, size_bytes bigint, content binary",
+    )
+    out = os.path.join(scratch_dir, "landed")
+    workbooks.workbook_to_csv(archives, out).collect()
+    lines = extracts.read_landed_lines(spark, out)
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert [n for n, _ in got] == [1, 2, 3, 4]
+    assert got[0][1].startswith("InvoiceNo,StockCode")
+    parsed = extracts.parse_csv_lines(lines).orderBy("line_no").collect()
+    assert [(r.invoice_no, r.description) for r in parsed] == [
+        ("3000000001", "MUG, RED"),
+        ("3000000001", "FROST CUP"),
+        ("C3000000002", "MUG, RED"),
+    ]
+    assert lines.select(F.countDistinct("file_path")).first()[0] == 1
+
+
+def test_landed_lines_numbered_across_splits(spark, scratch_dir):
+    from tillroll.sources import extracts
+
+    folder = os.path.join(scratch_dir, "extract=big")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000.txt"), "w", encoding="utf-8") as out:
+        out.write("".join(f"{i},{'x' * 40}\n" for i in range(1, 2001)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = extracts.read_landed_lines(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.line_no, int(r.line.split(",")[0])) for r in rows) == [(i, i) for i in range(1, 2001)]

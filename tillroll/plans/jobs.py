@@ -98,6 +98,13 @@ def workbook_to_csv(spark: SparkSession, folder: str, out_dir: str | None = None
     return workbooks.workbook_to_csv(read_workbook_archives(spark, folder), target)
 
 
+def landed_extract_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Land the stored archives as CSV extracts and read them back as extract lines."""
+    target = out_dir or runtime.new_work_dir(spark, "landed-lines")
+    workbooks.workbook_to_csv(read_workbook_archives(spark, folder), target).count()
+    return extracts.read_landed_lines(spark, target)
+
+
 def pending_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archives that still need landing."""
     return landing.pending_archives(read_workbook_archives(spark, folder), read_landing_log(spark, folder))

@@ -12,7 +12,7 @@ lines of all files and no delivery is gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import decimal_price, invoice_timestamp, truncated_integer
@@ -207,3 +207,32 @@ def delivery_summary(csv_lines: DataFrame) -> DataFrame:
         F.coalesce("good_lines", F.lit(0)).cast("bigint").alias("good_lines"),
         F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
     )
+
+
+def read_landed_lines(spark, folder: str) -> DataFrame:
+    """Landed extract files under ``folder`` as extract lines: (file_path, landed_at, line_no, line).
+
+    ``file_path`` is the extract's folder (a re-landed archive replaces the
+    folder's part file, so the folder names the file across deliveries) and
+    ``landed_at`` is the part file's modification time.  Lines are numbered
+    without gathering a file into one task: the text source reads a file in
+    splits, each split keeps file order, so a line's number is its position
+    in its split plus the line counts of the file's earlier splits.
+    """
+    raw = spark.read.text(folder).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_path", "landed_at", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path", "landed_at").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_path", "landed_at", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy("file_path", "landed_at", "_split").orderBy("_seq")
+    numbered = raw.join(offsets, ["file_path", "landed_at", "_split"]).withColumn(
+        "line_no", (F.col("_offset") + F.row_number().over(within)).cast("int")
+    )
+    return numbered.select("file_path", F.col("landed_at").cast("timestamp"), "line_no", "line")
