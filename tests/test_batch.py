@@ -42,3 +42,14 @@ def test_counts_keep_a_null_invoice(spark, scratch_dir):
     )
     result = {r.report: r.rows for r in batch.run_reports(lines, scratch_dir, show_headline=False).collect()}
     assert result["invoice_list"] == 2
+
+
+def test_report_batch_job_over_landed_extract_lines(spark, scratch_dir):
+    from tillroll.sources.extracts import ingest_csv_lines
+    from tillroll.sources.tables import read_csv_lines
+
+    result = {r.report: r.rows for r in jobs.report_batch(spark, folder("sf0.001"), scratch_dir).collect()}
+    typed = ingest_csv_lines(read_csv_lines(spark, folder("sf0.001")))
+    assert len(result) == 13
+    assert result["invoice_list"] == typed.select("invoice_no").distinct().count()
+    assert all(result[n] == 1 for n in ("invoice_count", "customer_count", "total_revenue", "return_rate"))
