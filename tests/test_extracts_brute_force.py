@@ -119,3 +119,11 @@ def test_extract_jobs_match_python(spark, name):
     assert _rows(extracts.normalize_lines(lines)) == sorted(normalized, key=repr)
     assert _rows(extracts.quarantine_csv_rows(lines)) == sorted(quarantined, key=repr)
     assert _rows(extracts.ingest_csv_lines(lines)) == sorted(ingested, key=repr)
+    late = []
+    for path, landed, no, *typed in normalized:
+        invoice_ts = typed[4]
+        if invoice_ts is not None:
+            lag = landed - invoice_ts
+            if lag.total_seconds() > 3 * 86400:
+                late.append((path, landed, no, invoice_ts, int(lag.total_seconds() // 3600)))
+    assert _rows(extracts.late_csv_lines(lines)) == sorted(late, key=repr)
