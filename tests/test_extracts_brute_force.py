@@ -127,3 +127,13 @@ def test_extract_jobs_match_python(spark, name):
             if lag.total_seconds() > 3 * 86400:
                 late.append((path, landed, no, invoice_ts, int(lag.total_seconds() // 3600)))
     assert _rows(extracts.late_csv_lines(lines)) == sorted(late, key=repr)
+    per_file: dict = {}
+    for path, landed in {(r[0], r[1]) for r in normalized + quarantined}:
+        per_file.setdefault(path, set()).add(landed)
+    summary = []
+    for path, landings in per_file.items():
+        newest = max(landings)
+        bad = sum(1 for q in quarantined if q[0] == path and q[1] == newest)
+        good = sum(1 for g in ingested if g[0] == path)
+        summary.append((path, len(landings), newest, good + bad, good, bad))
+    assert _rows(extracts.delivery_summary(lines)) == sorted(summary, key=repr)
