@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder of ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.runtime import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back.
+
+    Unlike a checkpoint, the table has its true size, by which Spark chooses how to
+    join it, and columns are read one by one.  It stays until the folder is cleared.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
