@@ -85,8 +85,9 @@ def _pieces(rows: pa.RecordBatch, how: Windowing) -> pa.RecordBatch:
     doc = owner[first]
     at = units.begin[first]
     edge = np.zeros(span - 1, dtype=np.uint64)
-    chosen = runs[runs == ~sliding_min(~np.concatenate([edge, smallest, edge]), span)] if len(smallest) else runs[:0]
-    different, times = np.unique(chosen, return_counts=True)
+    chosen = np.flatnonzero(runs == ~sliding_min(~np.concatenate([edge, smallest, edge]), span)) if len(smallest) else start[:0]
+    in_document = lambda hashes, document: hashes ^ mix(document.astype(np.uint64))
+    different, times = np.unique(in_document(runs[chosen], owner[chosen]), return_counts=True)
     keys = np.asarray(rows.column("row_key"))
     columns = [
         keys[doc],
@@ -96,7 +97,7 @@ def _pieces(rows: pa.RecordBatch, how: Windowing) -> pa.RecordBatch:
         count.astype(np.int32),
         (at - offsets[doc]).astype(np.int32),
         (units.end[last - 1] - at).astype(np.int32),
-        np.isin(value[head], different[times > 1]),  # the minimiser stands at several places, so a piece may repeat itself
+        np.isin(in_document(value[head], doc), different[times > 1]),  # the document may repeat itself within the piece
     ]
     names = ["row_key", "minimiser", "content", "first", "windows", "at", "size", "again"]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
@@ -214,7 +215,7 @@ def repeated_spans(docs: DataFrame, how: Windowing, find: Callable, part_bytes:
 
     def cut(batches):
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 300_000):  # arrays of this size stay in the processor's cache
                 yield _pieces(rows, how)
 
     pieces = docs.select("row_key", "text").mapInArrow(cut, PIECES)

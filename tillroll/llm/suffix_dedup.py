@@ -21,7 +21,7 @@ WINDOW_BYTES = 200
 RUN_BYTES = 64
 #: Three numbers below 2**21 fit into one sortable 64-bit key; a shard stays below that.
 INDEX_BITS = 21
-SHARD_BYTES = 900_000
+SHARD_BYTES = 300_000
 LANES = 4096
 
 
