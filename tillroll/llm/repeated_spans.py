@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.stored import stored
 from tillroll.llm.text_units import (
     NOT_SPACE,
     Units,
@@ -219,13 +220,14 @@ def repeated_spans(docs: DataFrame, how: Windowing, find: Callable, part_bytes:
                 yield _pieces(rows, how)
 
     pieces = docs.select("row_key", "text").mapInArrow(cut, PIECES)
-    shared = (
+    shared = stored(
         pieces.groupBy("minimiser")
         .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("again").alias("again"))
         .where("n > 1 or again")
-        .select("minimiser", F.expr("low <> high or again").alias("mixed"))
+        .select("minimiser", F.expr("low <> high or again").alias("mixed")),
+        "minimisers",
     )
-    met = pieces.drop("again").join(shared, "minimiser")
+    met = stored(pieces.drop("again").join(shared, "minimiser"), "pieces")
     place = F.xxhash64("row_key", "first")
     copies = met.groupBy("minimiser", "content").agg(F.count("*").alias("copies"), F.min(place).alias("chosen"))
     met = met.join(copies, ["minimiser", "content"])
@@ -241,7 +243,7 @@ def repeated_spans(docs: DataFrame, how: Windowing, find: Callable, part_bytes:
         yield from _count_parts(batches, how, find, part_bytes)
 
     compared = texts.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(count, SPANS)
-    return copied.unionByName(compared)
+    return stored(copied.unionByName(compared), "spans")
 
 
 def covered(first: list[int], windows: list[int], width: int, end: int) -> list[tuple[int, int]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from tillroll.runtime import new_work_dir
@@ -15,4 +17,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()  # Spark deletes a step's shuffle files once the driver has forgotten the step
     return df.sparkSession.read.schema(df.schema).parquet(path)
