@@ -100,6 +100,27 @@ def test_stream_ingest_keeps_newest_delivery_across_restarts(spark, scratch_dir)
     assert bad == []
 
 
+def test_stream_ingest_takes_a_delivery_in_several_parts(spark, scratch_dir):
+    import datetime as dt
+
+    from tillroll.sources.extracts import ingest_csv_lines
+    from tillroll.streaming import ingest
+
+    landed = dt.datetime(2023, 5, 2)
+    rows = [("x.csv", landed, 1, HEADER)] + [("x.csv", landed, i, f"{i},A,MUG,{i},1/3/2023 10:00,4.4e-1,7,UK") for i in range(2, 12)]
+    whole = spark.createDataFrame(rows, streams.CSV_LINE_SCHEMA)
+    expected = sorted((r.line_no, r.quantity) for r in ingest_csv_lines(whole).collect())
+    assert len(expected) == 10
+    for name, cuts in {"two": [rows[:6], rows[6:]], "header-last": [rows[4:8], rows[8:], rows[:4]]}.items():
+        table = os.path.join(scratch_dir, name, "csv_lines.parquet")
+        dirs = [os.path.join(scratch_dir, name, n) for n in ("table", "quarantine", "staging", "ckpt")]
+        for part in cuts:
+            spark.createDataFrame(part, streams.CSV_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+            stream = streams.read_csv_line_stream(spark, os.path.join(scratch_dir, name), table="csv_lines")
+            got = ingest.run_ingest(spark, stream, *dirs)
+        assert sorted((r.line_no, r.quantity) for r in got.collect()) == expected
+
+
 def test_late_windows_drop_lines_behind_the_watermark(spark, scratch_dir):
     import datetime as dt
     from decimal import Decimal as D
@@ -132,3 +153,20 @@ def test_late_windows_drop_lines_behind_the_watermark(spark, scratch_dir):
     starts = {(r.window_start - dt.datetime(2023, 6, 1)).total_seconds() // 3600 for r in got.collect()}
     assert 1 not in starts
     assert {230, 240, 241, 242} <= starts
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    from tillroll.plans import jobs
+
+    source = folder("sf0.001")
+    for name in ("invoice_lines", "csv_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for stream, batch in (
+        (jobs.stream_monthly_revenue, jobs.monthly_revenue),
+        (jobs.stream_dedup_lines, jobs.dedupe_lines),
+        (jobs.stream_ingest_csv_lines, jobs.ingest_csv_lines),
+    ):
+        got, expected = stream(spark, scratch_dir), batch(spark, scratch_dir)
+        assert normalize(got.select(expected.columns).collect()) == normalize(expected.collect())
+    for stream in (jobs.stream_country_revenue, jobs.stream_hourly_windows, jobs.stream_late_windows):
+        assert stream(spark, scratch_dir).count() > 0

@@ -248,3 +248,21 @@ def test_landed_lines_numbered_across_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r.line_no, int(r.line.split(",")[0])) for r in rows) == [(i, i) for i in range(1, 2001)]
+
+
+def test_damaged_member_is_reported_and_others_go_on(spark):
+    """A member whose compressed bytes are broken on purpose gives 'unreadable' for its archive alone."""
+    import io
+    import zipfile
+
+    from tillroll.sources import workbooks
+
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("export/a.xlsx", bytes(range(256)) * 40)
+    good = out.getvalue()
+    damaged = bytearray(good)
+    damaged[45:75] = b"\xff" * 30
+    rows = [("good.zip", bytearray(good)), ("bad.zip", damaged)]
+    got = {r.path: r.error for r in workbooks.extract_workbooks(spark.createDataFrame(rows, "path string, content binary")).collect()}
+    assert got == {"good.zip": None, "bad.zip": workbooks.UNREADABLE}

@@ -287,7 +287,8 @@ def median_price_per_code(sales: DataFrame) -> DataFrame:
 def price_anomalies(lines: DataFrame, factor: int = 3) -> DataFrame:
     """Sale lines priced more than ``factor`` times above or below their product's median."""
     sales = valid_sales(lines).filter(F.col("stock_code").isNotNull())
-    medians = median_price_per_code(sales)
+    # Stored first, so that the join can split a popular code's partition.
+    medians = materialize(median_price_per_code(sales))
     joined = sales.join(medians, "stock_code")
     far = (F.col("unit_price") > F.col("median_price") * factor) | (F.col("unit_price") * factor < F.col("median_price"))
     return joined.filter(far).select("invoice_no", "stock_code", "invoice_ts", "unit_price", "median_price")

@@ -15,6 +15,7 @@ from tillroll import runtime
 from tillroll.operators import baskets, fifo
 from tillroll.plans import analytics, batch, customer_models, forecasting, reports
 from tillroll.sources import extracts, landing, workbooks
+from tillroll.sources.ingest_table import ingest_to_table
 from tillroll.sources.tables import read_csv_lines, read_invoice_lines, read_landing_log, read_workbook_archives
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import lines as stream_lines
@@ -74,7 +75,15 @@ def _over_csv_lines(step: Callable[[DataFrame], DataFrame]) -> Job:
 parse_csv_lines = _over_csv_lines(extracts.parse_csv_lines)
 normalize_lines = _over_csv_lines(extracts.normalize_lines)
 quarantine_csv_rows = _over_csv_lines(extracts.quarantine_csv_rows)
-ingest_csv_lines = _over_csv_lines(extracts.ingest_csv_lines)
+
+
+def ingest_csv_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the typed line table in ``out_dir`` up to date with the landed extracts, and return its lines."""
+    work = out_dir or runtime.new_work_dir(spark, "ingest")
+    table = ingest_to_table(spark, read_csv_lines(spark, folder), f"{work}/table", f"{work}/quarantine")
+    return table.select("file_path", "line_no", *reports.LINE_COLUMNS)
+
+
 late_csv_lines = _over_csv_lines(extracts.late_csv_lines)
 delivery_summary = _over_csv_lines(extracts.delivery_summary)
 
@@ -184,7 +193,7 @@ def _landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_aggregate(spark: SparkSession, folder: str, build, keys: list[str], name: str) -> DataFrame:
     work = runtime.new_work_dir(spark, name)
-    stream = stream_lines.read_line_stream(spark, folder, pattern="invoice_lines.parquet")
+    stream = stream_lines.read_line_stream(spark, folder, table="invoice_lines")
     return stream_lines.run_aggregate(spark, stream, build, keys, f"{work}/table", f"{work}/checkpoint")
 
 
@@ -208,21 +217,21 @@ def stream_hourly_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly windows with a one-day watermark; lines arriving later are dropped."""
     work = runtime.new_work_dir(spark, "stream-late")
-    stream = stream_lines.late_windows_stream(stream_lines.read_line_stream(spark, folder, pattern="invoice_lines.parquet"))
+    stream = stream_lines.late_windows_stream(stream_lines.read_line_stream(spark, folder, table="invoice_lines"))
     return stream_lines.run_append(spark, stream, f"{work}/table", f"{work}/checkpoint")
 
 
 def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The line stream with exact duplicates dropped, appended to a table."""
     work = runtime.new_work_dir(spark, "stream-dedup")
-    stream = stream_lines.dedup_lines_stream(stream_lines.read_line_stream(spark, folder, pattern="invoice_lines.parquet"))
+    stream = stream_lines.dedup_lines_stream(stream_lines.read_line_stream(spark, folder, table="invoice_lines"))
     return stream_lines.run_append(spark, stream, f"{work}/table", f"{work}/checkpoint")
 
 
 def stream_ingest_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed extract lines streamed into the typed table, newest delivery per file."""
     work = runtime.new_work_dir(spark, "stream-ingest")
-    stream = stream_lines.read_csv_line_stream(spark, folder, pattern="csv_lines.parquet")
+    stream = stream_lines.read_csv_line_stream(spark, folder, table="csv_lines")
     table = stream_ingest.run_ingest(
         spark, stream, f"{work}/table", f"{work}/quarantine", f"{work}/staging", f"{work}/checkpoint"
     )

@@ -28,7 +28,7 @@ from tillroll.functions.lines import (
     year_month_label,
 )
 from tillroll.functions.money import mean_half_up, pct_half_up, round_money
-from tillroll.operators.ranking import with_global_rank
+from tillroll.operators.ranking import materialize, with_global_rank
 
 # ---------------------------------------------------------------- line views
 
@@ -216,10 +216,9 @@ def customer_summary(lines: DataFrame) -> DataFrame:
 def enriched_sales(lines: DataFrame) -> DataFrame:
     """Every known-customer sale line with that customer's summary attached.
 
-    A plain equi-join on customer_id: the summary side has one row per
-    customer, so AQE turns it into a broadcast when it is small at run time
-    and otherwise keeps a sort-merge join whose hot customer partitions it
-    can split.  The sort uses every column after customer_id so that range
+    The summary has one row per customer and is stored before the join: Spark
+    then knows its size, broadcasts it when it is small, and can otherwise
+    split a hot customer's partition of the join.  The sort uses every column after customer_id so that range
     partitioning can spread one very large customer over several tasks.
     """
     sales = known_customer_sales(lines).select(
@@ -231,7 +230,7 @@ def enriched_sales(lines: DataFrame) -> DataFrame:
         "unit_price",
         line_revenue().alias("revenue"),
     )
-    summary = customer_summary(lines)
+    summary = materialize(customer_summary(lines))
     return (
         sales.join(summary, "customer_id", "left")
         .select(

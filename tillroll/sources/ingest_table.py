@@ -6,7 +6,8 @@ marker row (``line_no = 0``) recording which delivery it holds.  A run:
 
 1. finds, per file in the input, its newest delivery;
 2. keeps the files whose newest delivery is newer than the one the table
-   holds (an older delivery arriving late changes nothing);
+   holds, or has more lines than had arrived by then (an older delivery
+   arriving late changes nothing);
 3. rewrites only those files' partitions with dynamic partition overwrite,
    together with their quarantined lines in a second table.
 
@@ -24,6 +25,8 @@ from tillroll import runtime
 from tillroll.functions.lines import LINE_COLUMNS
 from tillroll.sources.extracts import DELIVERY, ingest_csv_lines, quarantine_csv_rows
 
+# The marker row also tells how many raw lines of the delivery had arrived.
+ARRIVED = "delivery_lines"
 TABLE_COLUMNS = ["landed_at", "line_no", *LINE_COLUMNS, "file_path"]
 QUARANTINE_COLUMNS = ["landed_at", "line_no", "reason", "line", "file_path"]
 
@@ -33,31 +36,34 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def held_deliveries(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """(file_path, landed_at) of the delivery each file's partition holds."""
+    """The delivery that each file's partition holds, and how many raw lines it had."""
     table = _read_or_none(spark, table_dir)
     if table is None:
         return None
-    return table.filter(F.col("line_no") == 0).select("file_path", F.col("landed_at").alias("_held"))
+    return table.filter(F.col("line_no") == 0).select("file_path", F.col("landed_at").alias("_held"), F.col(ARRIVED).alias("_held_lines"))
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed clean lines of the table (marker rows left out)."""
-    return spark.read.parquet(table_dir).filter(F.col("line_no") > 0)
+    return spark.read.parquet(table_dir).filter(F.col("line_no") > 0).drop(ARRIVED)
 
 
 def _markers(newest: DataFrame, columns: list[str]) -> DataFrame:
-    base = newest.select("file_path", "landed_at", F.lit(0).cast("int").alias("line_no"))
+    base = newest.select("file_path", "landed_at", F.lit(0).cast("int").alias("line_no"), ARRIVED)
     return base.select(*[F.col(c) if c in base.columns else F.lit(None).alias(c) for c in columns])
 
 
 def upsert_deliveries(spark: SparkSession, csv_lines: DataFrame, table_dir: str, quarantine_dir: str) -> int:
     """Bring the table up to date with ``csv_lines``; returns the number of files rewritten."""
-    newest = csv_lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    deliveries = csv_lines.groupBy("file_path", "landed_at").agg(F.count("*").alias(ARRIVED))
+    newest = deliveries.groupBy("file_path").agg(F.max(F.struct("landed_at", ARRIVED)).alias("_last")).select("file_path", "_last.*")
     held = held_deliveries(spark, table_dir)
     if held is not None:
         newest = newest.join(held, "file_path", "left").filter(
-            F.col("_held").isNull() | (F.col("landed_at") > F.col("_held"))
-        ).drop("_held")
+            F.col("_held").isNull()
+            | (F.col("landed_at") > F.col("_held"))
+            | ((F.col("landed_at") == F.col("_held")) & (F.col(ARRIVED) > F.col("_held_lines")))
+        ).drop("_held", "_held_lines")
     newest = newest.cache()
     try:
         touched = newest.count()
@@ -65,20 +71,19 @@ def upsert_deliveries(spark: SparkSession, csv_lines: DataFrame, table_dir: str,
             return 0
         lines = csv_lines.join(newest, DELIVERY, "left_semi")
         good = ingest_csv_lines(lines, keep_landed_at=True)
-        typed = good.select(*TABLE_COLUMNS).unionByName(_markers(newest, TABLE_COLUMNS).select(
-            *[F.col(c).cast(good.schema[c].dataType) for c in TABLE_COLUMNS]
-        ))
+        typed = good.select(*TABLE_COLUMNS).unionByName(
+            _markers(newest, [*TABLE_COLUMNS, ARRIVED]).select(
+                *[F.col(c).cast(good.schema[c].dataType) for c in TABLE_COLUMNS], ARRIVED
+            ),
+            allowMissingColumns=True,
+        )
         bad = quarantine_csv_rows(lines)
         flagged = bad.select(*QUARANTINE_COLUMNS).unionByName(_markers(newest, QUARANTINE_COLUMNS).select(
             *[F.col(c).cast(bad.schema[c].dataType) for c in QUARANTINE_COLUMNS]
         ))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            flagged.write.mode("overwrite").partitionBy("file_path").parquet(quarantine_dir)
-            typed.write.mode("overwrite").partitionBy("file_path").parquet(table_dir)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for rows, target in ((flagged, quarantine_dir), (typed, table_dir)):
+            writer = rows.repartition("file_path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("file_path").parquet(target)
         return touched
     finally:
         newest.unpersist()

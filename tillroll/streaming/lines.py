@@ -38,28 +38,29 @@ CSV_LINE_SCHEMA = "file_path string, landed_at timestamp, line_no int, line stri
 
 
 def _file_stream(
-    spark: SparkSession, schema: str, folder: str, files_per_batch: int | None, pattern: str | None
+    spark: SparkSession, schema: str, folder: str, files_per_batch: int | None, table: str | None
 ) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+    if table:
+        # A pattern that matches only this name, as a file or as a folder of part files.
+        return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
     return reader.parquet(folder)
 
 
 def read_line_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, table: str | None = None
 ) -> DataFrame:
-    """Invoice lines arriving as Parquet files in ``folder`` (optionally only names matching ``pattern``)."""
-    return _file_stream(spark, LINE_SCHEMA, folder, files_per_batch, pattern)
+    """Invoice lines arriving as Parquet files in ``folder`` (or in its table ``table``)."""
+    return _file_stream(spark, LINE_SCHEMA, folder, files_per_batch, table)
 
 
 def read_csv_line_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, table: str | None = None
 ) -> DataFrame:
-    """Landed extract lines arriving as Parquet files in ``folder``."""
-    return _file_stream(spark, CSV_LINE_SCHEMA, folder, files_per_batch, pattern)
+    """Landed extract lines arriving as Parquet files in ``folder`` (or in its table ``table``)."""
+    return _file_stream(spark, CSV_LINE_SCHEMA, folder, files_per_batch, table)
 
 
 # ----------------------------------------------------------------- aggregates
