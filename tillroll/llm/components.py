@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.stored import stored
+from tillroll.llm.stored import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label, which halves the way to the smallest node.  Labels are stored in
     each round, so a lost executor costs one round at most.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
+    work = Workspace(edges.sparkSession, "components")
+    both = work.stored(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
     first = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
-    labels = stored(first, "labels")
+    labels = work.stored(first, "labels")
     while True:
         near = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -26,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("label"))
         jump = lower.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        new = stored(lower.join(jump, "label").select("node", "old", F.least("label", "next").alias("component")), "labels")
+        new = work.stored(lower.join(jump, "label").select("node", "old", F.least("label", "next").alias("component")), "labels")
         changed = new.where("component <> old").limit(1).count()
         labels = new.select("node", "component")
         if not changed:
-            return labels
+            return work.result(labels)

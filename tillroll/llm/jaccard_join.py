@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.stored import stored
+from tillroll.llm.stored import Workspace
 from tillroll.llm.text_units import LOWER, NOT_SPACE, mix, owners, prefix_sums, signed, slices, span_hash, text_bytes, words
 
 SHINGLE_WORDS = 4
@@ -258,9 +258,10 @@ def similar_documents(
         F.col(id_column).alias("id"),
         F.col(text_column).cast("string").alias("text"),
     )
-    members = stored(_members(docs, shingle_words), "members")
-    shared = stored(_shared_signatures(docs, shingle_words, percent), "signatures")
-    sets = stored(
+    work = Workspace(docs.sparkSession, "similar-documents")
+    members = work.stored(_members(docs, shingle_words), "members")
+    shared = work.stored(_shared_signatures(docs, shingle_words, percent), "signatures")
+    sets = work.stored(
         members.where("n_shingles > 0")
         .groupBy("print")
         .agg(
@@ -278,7 +279,7 @@ def similar_documents(
 
     first = shared.join(sets.select("print", "copies"), "print").groupBy("signature").agg(F.max_by("print", "copies").alias("b"))
     stars = shared.join(first, "signature").where("print <> b").select(F.col("print").alias("a"), "b").distinct()
-    links = stored(_links(possible(stars), sets, docs, shingle_words, percent), "links")
+    links = work.stored(_links(possible(stars), sets, docs, shingle_words, percent), "links")
 
     placed = shared.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print")
@@ -289,15 +290,17 @@ def similar_documents(
         "signature", F.col("print").alias(n), F.col("component").alias(f"in_{n}"), F.col("n_shingles").alias(f"size_{n}"), F.col("parity").alias(f"parity_{n}")
     )
     across = side("a").join(side("b"), "signature").where(F.expr("a < b and in_a <> in_b") & _may_link(percent)).select("a", "b").distinct()
-    links = links.union(stored(_links(across, sets, docs, shingle_words, percent), "links"))
+    links = links.union(work.stored(_links(across, sets, docs, shingle_words, percent), "links"))
 
     grouped = members.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("print")).alias("print")).join(
         connected_components(links).withColumnRenamed("node", "print"), "print", "left"
     )
     grouped = grouped.withColumn("group", F.coalesce("component", "print"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("least"))
-    return grouped.join(least, "group", "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")
+    return work.result(
+        grouped.join(least, "group", "left").select(
+            F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")
+        )
     )
 
 

@@ -31,7 +31,7 @@ def _sorted_counts(data, units, start, prints, width) -> np.ndarray:
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = WINDOW_WORDS
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = WINDOW_WORDS, carried: tuple[str, ...] = (), as_stored: bool = False
 ) -> DataFrame:
     """Every document's text without the words of any window that also starts elsewhere.
 
@@ -41,11 +41,14 @@ def drop_repeated_passages(
     goes, the first one included, and windows are judged on the input.  Texts that
     are null, empty or shorter than a window lose nothing; a null text has no
     words.  Rows that repeat another row's id and text count as further
-    occurrences.  Other columns are not used.
+    occurrences.  The columns ``carried`` are returned as they are; others are not used.
+    With ``as_stored``, texts that lose nothing keep their white space, and null stays null.
     """
-    keyed = with_row_key(docs, id_column, text_column)
+    keyed = with_row_key(docs, id_column, text_column, carried)
     how = Windowing(by_word=True, width=window_words, run=min(RUN_WORDS, window_words))
-    spans = repeated_spans(keyed, how, _sorted_counts, PART_BYTES)
+    spans = repeated_spans(keyed.select("row_key", "text"), how, _sorted_counts, PART_BYTES)
+
+    passed = ["id", "carried"] if carried else ["id"]
 
     def keep(batches):
         for batch in batches:
@@ -58,16 +61,17 @@ def drop_repeated_passages(
                     gone += b - a
                     del words[a:b]
                 removed.append(gone)
-                kept.append(b" ".join(words).decode())
+                kept.append(text if as_stored and not gone else b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=[id_column, "n_words", "n_removed", "kept"],
+                [*map(batch.column, passed), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                names=[*passed, "n_words", "n_removed", "kept"],
             )
 
-    kind = keyed.schema["id"].dataType.simpleString()
-    return with_spans(keyed, spans).select("id", "text", "first", "windows").mapInArrow(
-        keep, f"`{id_column}` {kind}, n_words long, n_removed long, kept string"
+    kinds = ", ".join(f"{c} {keyed.schema[c].dataType.simpleString()}" for c in passed)
+    cut = with_spans(keyed, spans).select(*passed, "text", "first", "windows").mapInArrow(
+        keep, f"{kinds}, n_words long, n_removed long, kept string"
     )
+    return cut.select(F.col("id").alias(id_column), "n_words", "n_removed", "kept", *([F.col("carried.*")] if carried else []))
 
 
 def repeated_passages_report(spark, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.stored import stored
+from tillroll.llm.stored import Workspace
 from tillroll.llm.text_units import (
     NOT_SPACE,
     Units,
@@ -60,12 +60,13 @@ class Windowing(NamedTuple):
         return words(data, offsets, NOT_SPACE) if self.by_word else single_bytes(data, offsets)
 
 
-def with_row_key(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One key for each distinct (id, text), which also tells apart rows whose id is null or repeated."""
+def with_row_key(docs: DataFrame, id_column: str, text_column: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One key for each distinct (id, text), which also tells apart rows whose id is null or repeated; ``carried`` columns as one struct."""
     return docs.select(
         F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key"),
         F.col(id_column).alias("id"),
         F.col(text_column).cast("string").alias("text"),
+        *([F.struct(*carried).alias("carried")] if carried else []),
     )
 
 
@@ -220,14 +221,15 @@ def repeated_spans(docs: DataFrame, how: Windowing, find: Callable, part_bytes:
                 yield _pieces(rows, how)
 
     pieces = docs.select("row_key", "text").mapInArrow(cut, PIECES)
-    shared = stored(
+    work = Workspace(docs.sparkSession, "repeated-spans")
+    shared = work.stored(
         pieces.groupBy("minimiser")
         .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("again").alias("again"))
         .where("n > 1 or again")
         .select("minimiser", F.expr("low <> high or again").alias("mixed")),
         "minimisers",
     )
-    met = stored(pieces.drop("again").join(shared, "minimiser"), "pieces")
+    met = work.stored(pieces.drop("again").join(shared, "minimiser"), "pieces")
     place = F.xxhash64("row_key", "first")
     copies = met.groupBy("minimiser", "content").agg(F.count("*").alias("copies"), F.min(place).alias("chosen"))
     met = met.join(copies, ["minimiser", "content"])
@@ -243,7 +245,7 @@ def repeated_spans(docs: DataFrame, how: Windowing, find: Callable, part_bytes:
         yield from _count_parts(batches, how, find, part_bytes)
 
     compared = texts.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(count, SPANS)
-    return stored(copied.unionByName(compared), "spans")
+    return work.result(copied.unionByName(compared))
 
 
 def covered(first: list[int], windows: list[int], width: int, end: int) -> list[tuple[int, int]]:
