@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.stored import stored
-from tillroll.llm.text_units import LOWER, NOT_SPACE, slices, text_bytes, words
+from tillroll.llm.text_units import LOWER, NOT_SPACE, distinct, slices, text_bytes, words
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task keeps; beyond that it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+LEARNED_AT_ONCE = 20_000
 
 
 class WordTokenizer:
@@ -65,14 +66,18 @@ class WordTokenizer:
         data, offsets = text_bytes(column)
         data = LOWER[data]
         units = words(data, offsets, NOT_SPACE)
-        different, index, inverse = np.unique(units.values, return_index=True, return_inverse=True)
+        different, inverse = distinct(units.values)
+        index = np.empty(len(different), dtype=np.int64)
+        index[inverse] = np.arange(len(inverse))
         if len(self.slot) > CACHED_WORDS:
             self.clear()
         keys = different.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.slot]
-        if new:
-            raw, at = data.tobytes(), index[new]
-            self._learn([keys[i] for i in new], [raw[a:b] for a, b in zip(units.begin[at].tolist(), units.end[at].tolist(), strict=True)])
+        raw = data.tobytes()
+        for k in range(0, len(new), LEARNED_AT_ONCE):
+            some = new[k : k + LEARNED_AT_ONCE]
+            at = index[some]
+            self._learn([keys[i] for i in some], [raw[a:b] for a, b in zip(units.begin[at].tolist(), units.end[at].tolist(), strict=True)])
         slots = np.fromiter(map(self.slot.__getitem__, keys), np.int64, len(keys))[inverse]
         slots = np.insert(slots, units.offsets[1:], 0)
         sizes = self.length[slots]
@@ -133,7 +138,7 @@ def token_pieces(docs: DataFrame, id_column: str, text_column: str, tokenizer_pa
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
-            for rows in slices(batch, "text", 4_000_000):
+            for rows in slices(batch, "text"):
                 ids, offsets = tokenizer.encode(rows.column("text"))
                 out = []
                 for doc, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist(), strict=False)):
