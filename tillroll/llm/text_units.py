@@ -70,29 +70,41 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-_POWERS: dict[str, np.ndarray] = {}
+class _Powers:
+    """Powers of the hash base and of its inverse, made once needed; a copy sent to another process starts without them."""
 
+    def __init__(self) -> None:
+        self.up = self.down = np.empty(0, dtype=np.uint64)
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if "up" not in _POWERS or len(_POWERS["up"]) < n:
-        size = max(n, SLICE_BYTES + 1000)
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            factors = np.full(size, base, dtype=np.uint64)
-            factors[0] = 1
-            _POWERS[name] = np.cumprod(factors, dtype=np.uint64)
-    return _POWERS["up"][:n], _POWERS["down"][:n]
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            size = max(n, SLICE_BYTES + 1000)
+            self.up, self.down = (self._made(base, size) for base in (_BASE, _INVERSE))
+        return self.up[:n], self.down[:n]
+
+    @staticmethod
+    def _made(base: np.uint64, size: int) -> np.ndarray:
+        factors = np.full(size, base, dtype=np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors, dtype=np.uint64)
+
+
+_POWERS = _Powers()
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """Running polynomial sums from which :func:`span_hash` hashes any span."""
     out = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers(len(values))[0], out=out[1:])
+    np.cumsum(values * _POWERS.first(len(values))[0], out=out[1:])
     return out
 
 
 def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of the values in each span [begin, end); equal spans have equal hashes wherever they lie."""
-    return mix((sums[end] - sums[begin]) * _powers(len(sums))[1][begin])
+    return mix((sums[end] - sums[begin]) * _POWERS.first(len(sums))[1][begin])
 
 
 def rolling_hash(values: np.ndarray, width: int) -> np.ndarray:
@@ -101,7 +113,7 @@ def rolling_hash(values: np.ndarray, width: int) -> np.ndarray:
     if n <= 0:
         return np.empty(0, dtype=np.uint64)
     sums = prefix_sums(values)
-    return mix((sums[width:] - sums[:n]) * _powers(len(sums))[1][:n])
+    return mix((sums[width:] - sums[:n]) * _POWERS.first(len(sums))[1][:n])
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
