@@ -71,30 +71,54 @@ def document_chances(scores: np.ndarray, document: np.ndarray, count: int) -> np
     return -np.expm1(-np.bincount(document, weights=np.logaddexp(0, scores), minlength=count))
 
 
-def _telling(features: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _by_sentence(text: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """The sentence and the number of every feature."""
+    lengths = np.diff(np.append(text.first, len(text.features)))
+    return np.repeat(np.arange(len(text.first)), 2 * lengths), text.features.ravel()
+
+
+def _telling(parts: list[tuple[Sentences, np.ndarray]]) -> np.ndarray:
     """Which features stand in several toxic documents and far more often there than elsewhere."""
     size = 1 << FEATURE_BITS
-    each, label = np.divmod(np.unique(document.astype(np.int64) * size + features), size)
-    bad = np.bincount(label[toxic[each]], minlength=size)
-    good = np.bincount(label[~toxic[each]], minlength=size)
-    often = (bad + 0.5) / max(toxic.sum(), 1) > LEAST_RATIO * (good + 0.5) / max((~toxic).sum(), 1)
+    good, bad = texts = np.zeros((2, size))
+    total = np.zeros(2)
+    for text, toxic in parts:
+        sentence, features = _by_sentence(text)
+        each, label = np.divmod(np.unique(text.document[sentence].astype(np.int64) * size + features), size)
+        for kind in (0, 1):
+            texts[kind] += np.bincount(label[toxic[each] == kind], minlength=size)
+            total[kind] += (toxic == kind).sum()
+    often = (bad + 0.5) / max(total[1], 1) > LEAST_RATIO * (good + 0.5) / max(total[0], 1)
     return often & (bad >= LEAST_TEXTS)
 
 
-def fit(text: Sentences, toxic: np.ndarray) -> ToxicityModel:
-    """Weights of the telling features that make the documents' labels likely, by Adam steps over all documents."""
-    sentence = np.repeat(np.arange(len(text.first)), 2 * np.diff(np.append(text.first, len(text.features))))
-    features = text.features.ravel()
-    keep = _telling(features, text.document[sentence], toxic)[features]
-    sentence = sentence[keep]
-    used, features = np.unique(features[keep], return_inverse=True)
+def fit(parts: list[tuple[Sentences, np.ndarray]]) -> ToxicityModel:
+    """Weights of the telling features that make the documents' labels likely, by Adam steps over all documents.
+
+    Each part holds the sentences of some documents and whether each of these is toxic.
+    """
+    telling = _telling(parts)
+    nothing = np.empty(0, dtype=np.int64)
+    found, documents, labels = [(nothing, nothing)], [nothing], [nothing.astype(bool)]
+    sentences_before = documents_before = 0
+    for text, marks in parts:
+        sentence, features = _by_sentence(text)
+        keep = telling[features]
+        found.append((sentence[keep] + sentences_before, features[keep]))
+        documents.append(text.document + documents_before)
+        labels.append(marks)
+        sentences_before += len(text.first)
+        documents_before += len(marks)
+    sentence, features = map(np.concatenate, zip(*found, strict=True))
+    document, toxic = np.concatenate(documents), np.concatenate(labels)
+    used, features = np.unique(features, return_inverse=True)
     share = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
     values = np.append(np.zeros(len(used)), -6.0)  # the last is the bias
     momentum, power = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
-        scores = np.clip(np.bincount(sentence, weights=values[features], minlength=len(text.first)) + values[-1], -_EDGE, _EDGE)
-        chance = np.clip(document_chances(scores, text.document, len(toxic)), 1e-9, 1)
-        by_sentence = (np.where(toxic, -(1 - chance) / chance, 1.0) * share)[text.document] / (1 + np.exp(-scores))
+        scores = np.clip(np.bincount(sentence, weights=values[features], minlength=len(document)) + values[-1], -_EDGE, _EDGE)
+        chance = np.clip(document_chances(scores, document, len(toxic)), 1e-9, 1)
+        by_sentence = (np.where(toxic, -(1 - chance) / chance, 1.0) * share)[document] / (1 + np.exp(-scores))
         by_feature = np.bincount(features, weights=by_sentence[sentence], minlength=len(used)) + 3e-5 * values[:-1]
         slope = np.append(by_feature, by_sentence.sum())
         momentum = 0.9 * momentum + 0.1 * slope
@@ -110,8 +134,8 @@ def train(docs: DataFrame, toxic: Column, text_column: str = "text", texts: int
     rows = docs.select(F.col(text_column).cast("string").alias("text"), toxic.cast("boolean").alias("toxic")).dropna()
     count = rows.count()
     sample = rows.sample(min(1.0, texts / count), seed=1).toArrow() if count else rows.limit(0).toArrow()
-    labels = np.array(sample.column("toxic").to_pylist(), dtype=bool)
-    return fit(sentences(sample.column("text").combine_chunks()), labels)
+    parts = [part for batch in sample.to_batches() for part in slices(batch, "text")]
+    return fit([(sentences(part.column("text")), np.array(part.column("toxic").to_pylist(), dtype=bool)) for part in parts])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
