@@ -53,3 +53,31 @@ def test_report_batch_job_over_landed_extract_lines(spark, scratch_dir):
     assert len(result) == 13
     assert result["invoice_list"] == typed.select("invoice_no").distinct().count()
     assert all(result[n] == 1 for n in ("invoice_count", "customer_count", "total_revenue", "return_rate"))
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up extracts whose columns stand in different orders.
+    (tmp_path / "a.csv").write_text(
+        "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        '1,A,"MUG, BLUE",2,1/5/2023 9:05,1.50,7,France\n'
+    )
+    (tmp_path / "b.csv").write_text(
+        "Country,CustomerID,StockCode,InvoiceNo,Quantity,UnitPrice,InvoiceDate,Description\nSpain,8,B,2,3,2.25,1/6/2023 10:00,CUP\n"
+    )
+    got = batch.load_lines(spark, str(tmp_path)).select("invoice_no", "stock_code", "description", "quantity", "customer_id", "country")
+    assert sorted(map(tuple, got.collect())) == [("1", "A", "MUG, BLUE", 2, 7, "France"), ("2", "B", "CUP", 3, 8, "Spain")]
+
+
+def test_jobs_write_what_they_return(spark, scratch_dir):
+    from tillroll.sources.csv_files import read_report
+
+    small = folder("sf0.001")
+    for job in (jobs.invoice_list, jobs.enriched_sales):
+        target = os.path.join(scratch_dir, job.__name__)
+        found = job(spark, small, target)
+        written = read_report(spark, target)
+        assert written.columns == found.columns
+        assert written.where("invoice_no is not null").count() == found.where("invoice_no is not null").count() > 0
+    target = os.path.join(scratch_dir, "lines")
+    found = jobs.dedupe_lines(spark, small, target)
+    assert spark.read.parquet(target).count() == found.count() == read_invoice_lines(spark, small).distinct().count()

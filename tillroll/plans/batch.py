@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import runtime
 from tillroll.functions.lines import HOME_COUNTRY, RETURN_PREFIX
 from tillroll.plans import reports
-from tillroll.sources.csv_files import lines_from_csv, read_csv, write_report
-from tillroll.sources.extracts import ingest_csv_lines
+from tillroll.sources.csv_files import write_report
+from tillroll.sources.extracts import ingest_csv_lines, read_landed_lines
 from tillroll.sources.tables import read_csv_lines, table_path
 
 # (report name, single part file, builder)
@@ -107,14 +107,14 @@ def load_lines(spark: SparkSession, source: str, source_format: str = "auto") ->
     """Typed lines from a folder of stored tables (``csv_lines``) or from CSV files.
 
     ``source_format`` is ``tables``, ``csv`` or ``auto`` (tables when the
-    folder holds ``csv_lines.parquet``).
+    folder holds ``csv_lines.parquet``).  CSV files follow the ingest rules too:
+    each is read by its own header, and malformed lines are left out.
     """
     if source_format == "auto":
         found = runtime.read_parquet_if_exists(spark, table_path(source, "csv_lines"))
         source_format = "tables" if found is not None else "csv"
-    if source_format == "tables":
-        return ingest_csv_lines(read_csv_lines(spark, source)).select(*reports.LINE_COLUMNS)
-    return lines_from_csv(read_csv(spark, source))
+    found = read_csv_lines(spark, source) if source_format == "tables" else read_landed_lines(spark, source, single_files=True)
+    return ingest_csv_lines(found).select(*reports.LINE_COLUMNS)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import runtime
 from tillroll.operators import baskets, fifo
+from tillroll.operators.ranking import materialize
 from tillroll.plans import analytics, batch, customer_models, forecasting, reports
 from tillroll.sources import extracts, landing, workbooks
+from tillroll.sources.csv_files import write_report
 from tillroll.sources.ingest_table import ingest_to_table
 from tillroll.sources.tables import read_csv_lines, read_invoice_lines, read_landing_log, read_workbook_archives
 from tillroll.streaming import ingest as stream_ingest
@@ -39,7 +41,25 @@ return_lines = _over_lines(reports.return_lines)
 known_customer_sales = _over_lines(reports.known_customer_sales)
 foreign_sales = _over_lines(reports.foreign_sales)
 ingest_counts = _over_lines(reports.ingest_counts)
-invoice_list = _over_lines(reports.invoice_list)
+
+
+def _written_report(report: Callable[[DataFrame], DataFrame], spark: SparkSession, folder: str, out_dir: str | None) -> DataFrame:
+    """The report, computed once and written as a headed CSV folder with several parts."""
+    found = materialize(report(read_invoice_lines(spark, folder)))
+    write_report(found, out_dir or runtime.new_work_dir(spark, report.__name__), single_file=False)
+    return found
+
+
+def invoice_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the distinct invoice numbers in ascending order as a CSV folder, and return them."""
+    return _written_report(reports.invoice_list, spark, folder, out_dir)
+
+
+def enriched_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every known customer's sale lines with the customer's summary as a CSV folder, and return them."""
+    return _written_report(reports.enriched_sales, spark, folder, out_dir)
+
+
 invoice_count = _over_lines(reports.invoice_count)
 customer_count = _over_lines(reports.customer_count)
 total_revenue = _over_lines(reports.total_revenue)
@@ -53,7 +73,6 @@ basket_stats = _over_lines(reports.basket_stats)
 monthly_revenue = _over_lines(reports.monthly_revenue)
 return_rate = _over_lines(reports.return_rate)
 customer_summary = _over_lines(reports.customer_summary)
-enriched_sales = _over_lines(reports.enriched_sales)
 customer_ranking = _over_lines(reports.customer_ranking)
 customer_line_rank = _over_lines(reports.customer_line_rank)
 kpi_summary = _over_lines(reports.kpi_summary)
@@ -164,7 +183,16 @@ pareto_customers = _over_lines(analytics.pareto_customers)
 line_quality_report = _over_lines(analytics.line_quality_report)
 line_class_counts = _over_lines(analytics.line_class_counts)
 duplicate_lines = _over_lines(analytics.duplicate_lines)
-dedupe_lines = _over_lines(analytics.dedupe_lines)
+
+
+def dedupe_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines without exact duplicate rows as a table, and return that table."""
+    target = out_dir or runtime.new_work_dir(spark, "deduplicated-lines")
+    found = analytics.dedupe_lines(read_invoice_lines(spark, folder))
+    found.write.mode("overwrite").parquet(target)
+    return spark.read.schema(found.schema).parquet(target)
+
+
 description_variants = _over_lines(analytics.description_variants)
 invoice_consistency_check = _over_lines(analytics.invoice_consistency_check)
 customer_country_conflicts = _over_lines(analytics.customer_country_conflicts)

@@ -209,18 +209,20 @@ def delivery_summary(csv_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_lines(spark, folder: str) -> DataFrame:
+def read_landed_lines(spark, folder: str, *, single_files: bool = False) -> DataFrame:
     """Landed extract files under ``folder`` as extract lines: (file_path, landed_at, line_no, line).
 
     ``file_path`` is the extract's folder (a re-landed archive replaces the
     folder's part file, so the folder names the file across deliveries) and
-    ``landed_at`` is the part file's modification time.  Lines are numbered
+    ``landed_at`` is the part file's modification time.  With ``single_files``
+    every file is an extract of its own under its own path.  Lines are numbered
     without gathering a file into one task: the text source reads a file in
     splits, each split keeps file order, so a line's number is its position
     in its split plus the line counts of the file's earlier splits.
     """
+    path = F.col("_metadata.file_path")
     raw = spark.read.text(folder).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("file_path"),
+        (path if single_files else F.regexp_extract(path, r"^(.*)/[^/]+$", 1)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
