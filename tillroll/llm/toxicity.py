@@ -172,7 +172,10 @@ def toxicity_report(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = train(docs.join(labels.where(~held_out), "doc_id"), F.col("toxic") == 1)
+    usable = labels.where(~held_out & F.col("toxic").isNotNull())
+    # A sample of TRAINING_TEXTS labels is small at any size of the corpus, so the texts need not be shuffled.
+    sample = usable.sample(min(1.0, TRAINING_TEXTS / max(usable.count(), 1)), seed=1)
+    model = train(docs.join(F.broadcast(sample), "doc_id"), F.col("toxic") == 1)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences"
     )
