@@ -175,12 +175,25 @@ def score_quality(docs: DataFrame, models: list[Linear], id_column: str = "doc_i
     return rows.mapInArrow(score, f"`{id_column}` {kind}, text_score double, page_score double, score double")
 
 
+def pick_training(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows of ``docs`` to learn from, with the column ``good``: null for those without a row in ``marks`` (doc_id, good).
+
+    Both samples are small at any size of the corpus, so they are broadcast and the texts are not shuffled.
+    """
+    ids = docs.select("doc_id")
+    labelled = marks.sample(min(1.0, TRAINING_TEXTS / max(marks.count(), 1)), seed=1)
+    some = ids.sample(min(1.0, (TRAINING_TEXTS + POOL_TEXTS) / max(ids.count(), 1)), seed=2).distinct()
+    marked = marks.join(F.broadcast(some), "doc_id", "left_semi").select("doc_id")
+    pool = some.join(F.broadcast(marked), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("boolean"))
+    return docs.join(F.broadcast(labelled.select("doc_id", "good").unionByName(pool)), "doc_id")
+
+
 def quality_report(spark, folder: str) -> DataFrame:
     """Quality of every stored document, learned from four fifths of the labels."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.join(labels.where(~held_out), "doc_id", "left")
-    return score_quality(docs, train(labelled, F.col("quality") == 1)).select(
+    learned = pick_training(docs, labels.where(~held_out & F.col("good").isNotNull()))
+    return score_quality(docs, train(learned, F.col("good"))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_score", "page_score"
     )
