@@ -38,12 +38,13 @@ def _baskets(tables: str) -> dict:
     return out
 
 
-def test_top_pairs_exact(small):
+@pytest.mark.parametrize("first_codes", [2, 16, 64])
+def test_top_pairs_exact(small, first_codes):
     counts = collections.Counter()
     for items in _baskets(folder("odd")).values():
         counts.update(itertools.combinations(sorted(items), 2))
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
-    got = baskets.top_pairs(small, start_codes=16).orderBy("position").collect()
+    got = baskets.top_pairs(small, first_codes=first_codes).orderBy("position").collect()
     assert [(r.code_a, r.code_b, r.invoices) for r in got] == [(a, b, n) for (a, b), n in expected]
     assert [r.position for r in got] == list(range(1, len(got) + 1))
 
@@ -160,6 +161,36 @@ def test_recommendations_match_rule_brute_force(small):
     assert {c: sorted(v) for c, v in got.items()} == expected
 
 
+def test_every_known_customer_gets_ten_recommendations(small):
+    owned, buyers = collections.defaultdict(set), collections.Counter()
+    for r in baskets.customer_items(small).collect():
+        owned[r.customer_id].add(r.stock_code)
+        buyers[r.stock_code] += 1
+    best_sellers = sorted(buyers, key=lambda code: (-buyers[code], code))
+    got = collections.defaultdict(list)
+    for r in baskets.product_recommendations(small).orderBy("customer_id", "position").collect():
+        got[r.customer_id].append(r)
+    assert set(got) == set(owned)
+    for customer, rows in got.items():
+        by_rule = [r.stock_code for r in rows if r.score is not None]
+        others = [c for c in best_sellers if c not in owned[customer] and c not in by_rule]
+        assert [r.stock_code for r in rows] == by_rule + others[: 10 - len(by_rule)]
+        assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_a_customer_with_nearly_every_code_gets_the_rest(spark):
+    ts = dt.datetime(2023, 1, 1)
+    # Made up for the test: customer 1 bought all codes but two, customer 2 only one of them.
+    bought = [(1, f"A{i}") for i in range(12)] + [(2, "B0"), (3, "B0"), (3, "B1")]
+    df = spark.createDataFrame([(str(c), code, "x", 1, ts, D("1.5"), c, "UK") for c, code in bought], SCHEMA)
+    got = collections.defaultdict(list)
+    for r in baskets.product_recommendations(df, min_support=1.0).orderBy("customer_id", "position").collect():
+        got[r.customer_id].append(r.stock_code)
+    assert got[1] == ["B0", "B1"]
+    assert got[2] == sorted(f"A{i}" for i in range(12))[:10]
+    assert baskets.product_recommendations(df.limit(0)).collect() == []
+
+
 def test_pairwise_rules_equal_fp_growth_single_antecedents(small):
     from pyspark.ml.fpm import FPGrowth
     from pyspark.sql import functions as F

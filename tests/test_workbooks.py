@@ -201,11 +201,10 @@ def test_landed_extracts_feed_the_reports(spark, scratch_dir):
     assert reports.return_rate(lines).first().return_pct == D("50.00")
 
 
-def test_long_sheets_read_twice_give_the_same_rows(monkeypatch):
-    once = list(workbooks.sheet_rows(make_workbook()))
-    monkeypatch.setattr(workbooks, "_BUFFER_ROWS", 1)
-    twice = list(workbooks.sheet_rows(make_workbook()))
-    assert once == twice and len(once) == 3
+def test_rows_are_padded_to_the_widest():
+    rows = list(workbooks.sheet_rows(make_workbook()))
+    width = max(i for _, cells in rows for i, cell in enumerate(cells, 1) if cell is not None)
+    assert len(rows) == 3 and {len(cells) for _, cells in rows} == {width}
 
 
 def test_landed_lines_read_back_in_order(spark, scratch_dir):

@@ -3,15 +3,14 @@
 A basket is the set of distinct stock codes on one invoice's sale lines.
 
 * :func:`top_pairs` finds the most frequent pairs exactly without counting
-  every pair: a pair never occurs on more baskets than its rarer code, so
-  pairs are counted only among the K most frequent codes, and K grows until
-  the k-th best pair count beats every code left out.  Each basket then
-  yields at most K*(K-1)/2 pairs, whatever its size.
+  every pair: a pair never occurs on more baskets than its rarer code.  The
+  k-th best pair count among a few popular codes is a lower bound for the
+  answer, so only codes on at least that many baskets can be part of it.
 * :func:`frequent_itemsets` and :func:`association_rules` use Spark ML's
   parallel FP-Growth, which never enumerates infrequent sets.
-* :func:`product_recommendations` turns those rules into per-customer
+* :func:`product_recommendations` turns pairwise rules into per-customer
   recommendations by joining each customer's codes with the rules that
-  mention them.
+  mention them, and fills places left free from the best sellers.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_sale
-from tillroll.operators.ranking import materialize
+from tillroll.operators.ranking import materialize, with_global_row_number
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def _fp_growth(lines: DataFrame, min_support: float, min_confidence: float):
 
 
 def _pair_counts(items: DataFrame, codes: DataFrame) -> DataFrame:
-    kept = items.join(F.broadcast(codes), "stock_code")
+    kept = items.join(codes.select("stock_code"), "stock_code")
     a = kept.select("invoice_no", F.col("stock_code").alias("code_a"))
     b = kept.select("invoice_no", F.col("stock_code").alias("code_b"))
     return (
@@ -81,34 +80,29 @@ def _pair_counts(items: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def top_pairs(lines: DataFrame, k: int = 100, start_codes: int = 256) -> DataFrame:
+def top_pairs(lines: DataFrame, k: int = 100, first_codes: int = 64) -> DataFrame:
     """The ``k`` code pairs on the most baskets, ties by code_a then code_b.
 
-    Exact: stops once the k-th pair count is above the basket count of the
-    most frequent code not yet included (or every code is included).  Only
-    code counts (at most ``K + 1`` rows) and the k best pairs reach the driver.
+    Exact, in two passes.  The first counts pairs among the ``first_codes`` most
+    popular codes; its k-th count bounds the answer from below.  The second counts
+    pairs among all codes on at least that many baskets.  ``first_codes``
+    affects only how tight the bound is.
     """
     items = basket_items(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        code_counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_baskets"))
-        order = [F.col("_baskets").desc(), F.col("stock_code").asc()]
-        limit = start_codes
-        while True:
-            head = code_counts.orderBy(*order).limit(limit + 1).collect()
-            kept = head[:limit]
-            left_out = head[limit]._baskets if len(head) > limit else 0
-            codes = items.sparkSession.createDataFrame([(r.stock_code,) for r in kept], "stock_code string")
-            ranked = _pair_counts(items, codes).orderBy(
-                F.col("invoices").desc(), F.col("code_a").asc(), F.col("code_b").asc()
-            ).limit(k)
-            best = ranked.collect()
-            enough = len(best) == k and best[-1].invoices > left_out
-            if left_out == 0 or enough:
-                rows = [(i + 1, r.code_a, r.code_b, r.invoices) for i, r in enumerate(best)]
-                return items.sparkSession.createDataFrame(
-                    rows, "position int, code_a string, code_b string, invoices bigint"
-                )
-            limit *= 4
+        codes = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_baskets"))
+        popular = codes.orderBy(F.col("_baskets").desc(), F.col("stock_code").asc()).limit(first_codes)
+        counts = _pair_counts(items, popular).orderBy(F.col("invoices").desc()).limit(k)
+        least, found = counts.agg(F.min("invoices"), F.count(F.lit(1))).first()
+        bound = least if found == k else 1
+        best = (
+            _pair_counts(items, codes.filter(F.col("_baskets") >= bound))
+            .orderBy(F.col("invoices").desc(), F.col("code_a").asc(), F.col("code_b").asc())
+            .limit(k)
+            .collect()
+        )
+        rows = [(i + 1, r.code_a, r.code_b, r.invoices) for i, r in enumerate(best)]
+        return items.sparkSession.createDataFrame(rows, "position int, code_a string, code_b string, invoices bigint")
     finally:
         items.unpersist()
 
@@ -219,8 +213,46 @@ def pairwise_rules(lines: DataFrame, min_support: float = 0.01, min_confidence:
     )
 
 
+def fill_with_best_sellers(recommended: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """``recommended`` with each customer's free places taken by the best sellers not yet bought or recommended.
+
+    Best sellers are the codes that most customers bought, ties by code.  Of the top
+    n + k codes, a customer with n codes lacks at least k, so each one meets
+    only those: the work grows with the purchases, not with customers x
+    products.  Codes filled in have no ``score`` and no ``lift``.
+    """
+    buyers = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_buyers"))
+    sellers = with_global_row_number(buyers, [("_buyers", False), ("stock_code", True)], output="_place")
+    taken = recommended.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_taken"))
+    owned = items.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned"))
+    short = owned.join(taken, "customer_id", "left").fillna(0, ["_taken"]).filter(F.col("_taken") < k)
+    places = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_owned") + k)).alias("_place")
+    known = items.unionByName(recommended.select("customer_id", "stock_code"))
+    fresh = (
+        short.select("customer_id", "_taken", places)
+        .join(sellers.select("_place", "stock_code"), "_place")
+        .join(known, ["customer_id", "stock_code"], "left_anti")
+    )
+    w = Window.partitionBy("customer_id").orderBy("_place")
+    filled = (
+        fresh.withColumn("_free", F.row_number().over(w))
+        .filter(F.col("_free") <= k)
+        .withColumn("position", (F.col("_taken") + F.col("_free")).cast("int"))
+        .filter(F.col("position") <= k)
+    )
+    no_rule = F.lit(None).cast("double")
+    return recommended.unionByName(
+        filled.select("customer_id", "position", "stock_code", no_rule.alias("score"), no_rule.alias("lift"))
+    )
+
+
 def product_recommendations(
     lines: DataFrame, k: int = 10, min_support: float = 0.01, min_confidence: float = 0.1
 ) -> DataFrame:
-    """Up to ``k`` recommended stock codes per known customer from co-purchase rules."""
-    return recommendations_from_rules(customer_items(lines), pairwise_rules(lines, min_support, min_confidence), k)
+    """``k`` recommended stock codes per known customer: from co-purchase rules first, then best sellers.
+
+    A customer gets fewer only if fewer codes remain that they have not bought.
+    """
+    items = materialize(customer_items(lines))
+    by_rules = materialize(recommendations_from_rules(items, pairwise_rules(lines, min_support, min_confidence), k))
+    return fill_with_best_sellers(by_rules, items, k)
