@@ -6,11 +6,12 @@ hand from the report definitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
 
-from tillroll.plans import reports
+from tillroll.plans import analytics, reports
 from tillroll.sources.csv_files import lines_from_csv, read_csv
 
 EDGE_CSV = """InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
@@ -123,3 +124,23 @@ def test_empty_input_gives_zero_counts_and_null_measures(spark, edge):
     assert row.total_revenue is None and row.avg_ticket is None and row.return_pct is None
     assert rows(reports.ticket_stats(empty)) == [(None, None, None)]
     assert rows(reports.ingest_counts(empty)) == [(0, 0, 0)]
+
+
+def test_country_periods(spark):
+    # Made up for the test: customer 1 moves twice; at 10:00 two countries tie; customer 2 never moves.
+    lines = spark.sql(
+        """SELECT customer_id, CAST(invoice_ts AS TIMESTAMP_NTZ) AS invoice_ts, country FROM VALUES
+        (1, '2023-01-01 09:00:00', 'Borea'), (1, '2023-01-01 10:00:00', 'Corda'), (1, '2023-01-01 10:00:00', ' borea '),
+        (1, '2023-01-02 09:00:00', 'Corda'), (1, '2023-01-02 09:00:00', 'corda'), (1, '2023-01-02 09:00:00', 'Aland'),
+        (1, '2023-01-03 09:00:00', 'Borea'), (1, '2023-01-04 09:00:00', NULL), (1, NULL, 'Dorn'),
+        (2, '2023-01-01 09:00:00', 'Borea'), (2, '2023-02-01 09:00:00', 'BOREA'), (NULL, '2023-01-01 09:00:00', 'Elba')
+        AS t(customer_id, invoice_ts, country)"""
+    )
+    day = lambda month, d: dt.datetime(2023, month, d, 9)
+    assert sorted(rows(analytics.customer_country_history(lines)), key=lambda r: r[:2]) == [
+        (1, day(1, 1), day(1, 2), "BOREA"),
+        (1, day(1, 2), day(1, 3), "CORDA"),
+        (1, day(1, 3), None, "BOREA"),
+        (2, day(1, 1), None, "BOREA"),
+    ]
+    assert rows(analytics.customer_country_history(lines.limit(0))) == []

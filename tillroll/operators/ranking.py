@@ -96,6 +96,25 @@ def with_global_row_number(
     return d.drop(b, "_row_offset", "_sum_offset")
 
 
+def with_neighbour(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], output: str, *, following: bool = False
+) -> DataFrame:
+    """Add a struct of ``columns`` of the row before (or after) each row, in ascending order of ``keys``.
+
+    ``keys`` must be unique and not null; the first (last) row gets null.  Unlike a
+    window over one key, a key with very many rows is split over buckets: each
+    bucket also gets the row that lies just beyond it.
+    """
+    b = "_bucket"
+    shift, edge_of = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    d = bucketed(df, [(k, True) for k in keys], column=b)
+    edges = d.groupBy(b).agg(edge_of(F.struct(*columns), F.struct(*keys)).alias("_edge"))
+    # One row per bucket: its size is bounded by the bucket count.
+    beyond = edges.select(b, shift("_edge").over(Window.orderBy(b)).alias("_beyond"))
+    near = shift(F.struct(*columns)).over(Window.partitionBy(b).orderBy(*keys))
+    return d.join(F.broadcast(beyond), b).withColumn(output, F.coalesce(near, "_beyond")).drop(b, "_beyond")
+
+
 def with_global_rank(
     df: DataFrame,
     measure: str,

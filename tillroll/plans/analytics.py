@@ -24,7 +24,7 @@ from tillroll.functions.lines import (
     year_month_label,
 )
 from tillroll.functions.money import half_up_quotient, mean_half_up, pct_half_up, round_money
-from tillroll.operators.ranking import materialize, ntile_of, with_global_rank, with_global_row_number
+from tillroll.operators.ranking import materialize, ntile_of, with_global_rank, with_global_row_number, with_neighbour
 from tillroll.plans.reports import invoice_line_counts, invoice_totals, known_customer_sales, valid_sales
 
 AS_OF = dt.date(2024, 1, 1)
@@ -595,6 +595,32 @@ def customer_country_conflicts(lines: DataFrame) -> DataFrame:
     return per.filter(F.col("countries") >= 2)
 
 
+def customer_country_history(lines: DataFrame) -> DataFrame:
+    """Periods in which each known customer bought from one country, for joining sales to the country valid then.
+
+    Country text counts without case and surrounding spaces.  At one time, the
+    country on most of the customer's lines holds, ties to the smallest text.
+    ``valid_to`` is the start of the customer's next period, null for the last.
+    """
+    country = F.upper(F.trim("country")).alias("country")
+    counts = (
+        lines.filter(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull() & F.col("country").isNotNull())
+        .groupBy("customer_id", "invoice_ts", country)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    key = ["customer_id", "invoice_ts"]
+    held = counts.groupBy(*key).agg(_main_value("country", "_n").alias("country"))
+    before = with_neighbour(held, key, ["customer_id", "country"], "_before")
+    same = (F.col("_before.customer_id") == F.col("customer_id")) & (F.col("_before.country") == F.col("country"))
+    starts = before.filter(~F.coalesce(same, F.lit(False))).drop("_before")
+    return with_neighbour(starts, key, key, "_after", following=True).select(
+        "customer_id",
+        F.col("invoice_ts").alias("valid_from"),
+        F.when(F.col("_after.customer_id") == F.col("customer_id"), F.col("_after.invoice_ts")).alias("valid_to"),
+        "country",
+    )
+
+
 # ----------------------------------------------------------- approximations
 
 

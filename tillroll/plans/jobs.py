@@ -196,6 +196,7 @@ def dedupe_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -
 description_variants = _over_lines(analytics.description_variants)
 invoice_consistency_check = _over_lines(analytics.invoice_consistency_check)
 customer_country_conflicts = _over_lines(analytics.customer_country_conflicts)
+customer_country_history = _over_lines(analytics.customer_country_history)
 approx_distinct_customers_by_month = _over_lines(analytics.approx_distinct_customers_by_month)
 approx_invoice_count = _over_lines(analytics.approx_invoice_count)
 approx_ticket_quantiles = _over_lines(analytics.approx_ticket_quantiles)
