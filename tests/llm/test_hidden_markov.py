@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,23 @@ def test_recursions_match_all_paths():
     assert np.allclose(got.start, start) and np.allclose(got.move, move) and np.allclose(got.emit, emit)
 
 
+def test_every_iteration_trains_on_all_texts(corpus, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "CLASSES", 40)
+    docs = corpus.select(F.xxhash64("doc_id").alias("row_key"), "text")
+    known = hidden_markov.vocabulary(hidden_markov.count_words(docs))
+    sequences = []
+    for r in docs.collect():
+        classes = known.find(hidden_markov._tokens(pa.array([r.text], pa.string())).values)[1]
+        sequences += [classes[k : k + hidden_markov.STRETCH] for k in range(0, len(classes), hidden_markov.STRETCH)]
+    classes, offsets = np.concatenate(sequences), np.append(0, np.cumsum([*map(len, sequences)]))
+    weight = np.bincount(classes, minlength=40)
+    expected = hidden_markov.first_parameters(weight)
+    for _ in range(3):
+        expected = hidden_markov.next_parameters(expected_counts(classes, offsets, expected), weight)
+    for got, want in zip(hidden_markov.baum_welch(docs, known, 3), expected, strict=True):
+        assert np.allclose(got, want, rtol=1e-6, atol=1e-12)
+
+
 @pytest.mark.parametrize("known_words", [1 << 20, 50])
 def test_scores(corpus, monkeypatch, known_words):
     monkeypatch.setattr(hidden_markov, "KNOWN_WORDS", known_words)

@@ -1,10 +1,10 @@
 """Score texts with a hidden Markov language model trained on the corpus.
 
 States emit word classes: each frequent word is a class of its own, and all other
-words share one, inside which they are told apart by their counts.  Baum-Welch runs
-over the training texts in parts, one part for each iteration: every task adds up the
-expected counts of its texts, Spark sums them, and the sums give the next
-parameters.  Texts are then scored with the exact forward recursion.
+words share one, inside which they are told apart by their counts.  Every Baum-Welch
+iteration runs over all training texts: each task adds up the expected counts of its
+texts, Spark sums them, and the sums give the next parameters.  Texts are then
+scored with the exact forward recursion.
 """
 
 from __future__ import annotations
@@ -64,55 +64,61 @@ class Parameters(NamedTuple):
     emit: np.ndarray  # (class, state)
 
 
-def forward(classes: np.ndarray, offsets: np.ndarray, model: Parameters, keep: bool = False):
-    """Log-likelihood of each sequence by the scaled forward recursion, all sequences side by side.
-
-    With ``keep``, also the scaled forward values and scales of every place.
-    """
-    sizes = np.diff(offsets)
-    order = np.argsort(-sizes, kind="stable")
-    begin, sizes = offsets[:-1][order], sizes[order]
-    active = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left")
+def forward(classes: np.ndarray, offsets: np.ndarray, model: Parameters) -> np.ndarray:
+    """Log-likelihood of each sequence by the scaled forward recursion, all sequences side by side."""
+    order, active = _side_by_side(offsets)
+    begin = offsets[:-1][order]
     likelihood = np.zeros(len(order))
-    values = np.empty((len(classes), len(model.start))) if keep else None
-    scales = np.empty(len(classes)) if keep else None
     state = np.tile(model.start, (len(order), 1))
     for t, n in enumerate(active.tolist()):
-        place = begin[:n] + t
-        state = (state[:n] @ model.move if t else state[:n]) * model.emit[classes[place]]
+        state = (state[:n] @ model.move if t else state[:n]) * model.emit[classes[begin[:n] + t]]
         scale = state.sum(axis=1)
         state /= scale[:, None]
         likelihood[:n] += np.log(scale)
-        if keep:
-            values[place], scales[place] = state, scale
     out = np.empty(len(order))
     out[order] = likelihood
-    return (out, values, scales) if keep else out
+    return out
 
 
-def expected_counts(classes: np.ndarray, offsets: np.ndarray, model: Parameters) -> Parameters:
-    """Expected starts, moves and emissions by the forward and backward recursions."""
-    _, values, scales = forward(classes, offsets, model, keep=True)
+def _side_by_side(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences from longest to shortest, and how many of them have each place."""
     sizes = np.diff(offsets)
     order = np.argsort(-sizes, kind="stable")
-    last, sizes = offsets[1:][order] - 1, sizes[order]
-    active = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left")
+    return order, np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+
+
+def expected_counts(classes: np.ndarray, offsets: np.ndarray, model: Parameters) -> Parameters:
+    """Expected starts, moves and emissions by the forward and backward recursions."""
+    order, active = _side_by_side(offsets)
+    ends = np.cumsum(active)
+    # First places of all sequences, then second places and so on, so that each step reads and writes one block.
+    step = np.repeat(np.arange(len(active)), active)
+    classes = classes[offsets[:-1][order][np.arange(len(step)) - (ends - active)[step]] + step]
+    blocks = [slice(b - n, b) for b, n in zip(ends.tolist(), active.tolist(), strict=True)]
+    emitted = model.emit[classes]
+    chance = np.empty_like(emitted)
+    ones = np.ones(len(model.start))
+    state = np.tile(model.start, (len(order), 1))
+    for t, block in enumerate(blocks):
+        n = block.stop - block.start
+        state = (state[:n] @ model.move if t else state[:n]) * emitted[block]
+        scale = 1 / (state @ ones)[:, None]
+        state *= scale
+        emitted[block] *= scale
+        chance[block] = state
     move = np.zeros_like(model.move)
     back = np.ones((len(order), len(model.start)))
-    chance = values
-    # Sequences are aligned at their ends; the longest come first, so the active ones are always the first n.
-    for t, n in enumerate(active.tolist()):
-        place = last[:n] - t
-        if t:
-            after = model.emit[classes[place + 1]] * back[:n] / scales[place + 1][:, None]
-            move += values[place].T @ after * model.move
-            back[:n] = after @ model.move.T
-        following = values[place] * back[:n]
-        if t:
-            chance[place] = following
-    start = chance[offsets[:-1][np.diff(offsets) > 0]].sum(axis=0)
-    emit = np.stack([np.bincount(classes, weights=chance[:, k], minlength=len(model.emit)) for k in range(len(model.start))], axis=1)
-    return Parameters(start, move, emit)
+    for block, following in zip(blocks[-2::-1], blocks[:0:-1], strict=True):
+        n = following.stop - following.start
+        after = emitted[following] * back[:n]
+        chance[following] *= back[:n]
+        move += chance[block][:n].T @ after
+        back[:n] = after @ model.move.T
+    if blocks:
+        chance[blocks[0]] *= back[: active[0]]
+    start = chance[: active[0] if blocks else 0].sum(axis=0)
+    emit = np.stack([np.bincount(classes, weights=x, minlength=len(model.emit)) for x in chance.T], axis=1)
+    return Parameters(start, move * model.move, emit)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -140,47 +146,65 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(word[order], count[order], cls[order], tokens, types, tokens - int(count[:own].sum()), types - own)
 
 
+def word_classes(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """``classes`` (32-bit integers) of the tokens of each stretch of the texts in ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def classify(batches):
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                tokens = _tokens(rows.column("text"))
+                place = np.arange(len(tokens.values)) - tokens.offsets[:-1][owners(tokens.offsets)]
+                cuts = np.append(np.flatnonzero(place % STRETCH == 0), len(tokens.values)).astype(np.int32)
+                classes = shared.value.find(tokens.values)[1].astype(np.int32)
+                stretches = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(4 * cuts), pa.py_buffer(classes)])
+                yield pa.RecordBatch.from_arrays([stretches], names=["classes"])
+
+    return docs.select("text").mapInArrow(classify, "classes binary")
+
+
+def first_parameters(weight: np.ndarray) -> Parameters:
+    """Where training begins: states that differ at random and mostly stay; ``weight`` counts each class."""
+    emit = (weight[:, None] + 1) * np.random.default_rng(1).uniform(0.5, 1.5, (len(weight), STATES))
+    move = np.full((STATES, STATES), 0.02 / STATES) + 0.98 * np.eye(STATES)
+    return Parameters(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0))
+
+
+def next_parameters(total: Parameters, weight: np.ndarray) -> Parameters:
+    """Shares of the expected counts, with a little added so that nothing is impossible."""
+    start, move, emit = total.start + 1, total.move + 0.1, total.emit + 50 * ((weight + 1) / (weight + 1).sum())[:, None]
+    return Parameters(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+
+
 def baum_welch(docs: DataFrame, known: Vocabulary, iterations: int = ITERATIONS) -> Parameters:
-    """Train on ``docs`` (row_key, text); each iteration reads its own part of them."""
+    """Train on ``docs`` (text); each iteration adds up the expected counts of all of them."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(known)
+    stretches = stored(word_classes(docs, known), "classes")
     weight = np.zeros(CLASSES)
     np.add.at(weight, known.cls, known.count)
     weight[0] = known.rare_tokens
-    rng = np.random.default_rng(1)
-    emit = (weight[:, None] + 1) * rng.uniform(0.5, 1.5, (CLASSES, STATES))
-    prior = (weight + 1) / (weight + 1).sum()
-    model = Parameters(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.02 / STATES) + 0.98 * np.eye(STATES), emit / emit.sum(axis=0))
+    model = first_parameters(weight)
     columns = [f"s{k}" for k in range(STATES)]
-    total = Parameters(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES)))
-    for step in range(iterations):
+    for _ in range(iterations):
         sent = spark.sparkContext.broadcast(model)
 
         def expect(batches, sent=sent):
             sums = None
             for batch in batches:
-                for rows in slices(batch, "text"):
-                    tokens = _tokens(rows.column("text"))
-                    cut = np.arange(len(tokens.values)) - tokens.offsets[:-1][owners(tokens.offsets)]
-                    begin = np.flatnonzero(cut % STRETCH == 0)
-                    found = expected_counts(shared.value.find(tokens.values)[1], np.append(begin, len(tokens.values)), sent.value)
+                for rows in slices(batch, "classes"):
+                    data, offsets = text_bytes(rows.column("classes"))
+                    found = expected_counts(data.view(np.int32), offsets // 4, sent.value)
                     sums = found if sums is None else Parameters(*(a + b for a, b in zip(sums, found, strict=True)))
             if sums is not None:
                 whole = np.concatenate([sums.start[None], sums.move, sums.emit])
                 rows = np.flatnonzero(whole.sum(axis=1) > 0)
                 yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.ascontiguousarray(whole[rows, k])) for k in range(STATES))], names=["row", *columns])
 
-        part = docs.where(F.pmod("row_key", F.lit(iterations)) == step).select("text")
-        counted = part.mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in columns))
+        counted = stretches.mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in columns))
         found = counted.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        whole = np.zeros((1 + STATES + CLASSES, STATES))
+        whole = np.zeros((1 + STATES + len(weight), STATES))
         whole[found["row"].to_numpy(dtype=np.int64)] = found[columns].to_numpy()
-        new = Parameters(whole[0], whole[1 : 1 + STATES], whole[1 + STATES :])
-        total = Parameters(*(0.5 * a + b for a, b in zip(total, new, strict=True)))  # earlier parts keep a share
-        emit = total.emit + 50 * prior[:, None]
-        model = Parameters(
-            (total.start + 1) / (total.start + 1).sum(), (total.move + 0.1) / (total.move + 0.1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0)
-        )
+        model = next_parameters(Parameters(whole[0], whole[1 : 1 + STATES], whole[1 + STATES :]), weight)
     return model
 
 
