@@ -2,9 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.llm.quality import quality_report, score_quality, train
+from tillroll.llm.quality import FACTS, HASHED, PAIRS, Linear, quality_report, score_quality, surest_keys, train
 
 
 def test_held_out_labels(spark):
@@ -22,3 +23,19 @@ def test_odd_rows(spark, corpus):
     assert len(got) == corpus.count() and all(0 <= r.score <= 1 for r in got)
     nothing = train(corpus.limit(0), F.lit(True))
     assert score_quality(corpus.limit(0), nothing).collect() == []
+
+
+def test_surest_of_all_unlabelled_documents(spark):
+    """Two long texts among 20,000 are the only sure ones, and both are found."""
+    rows = spark.range(20_000).select(
+        F.col("id").alias("key"),
+        F.when(F.col("id").isin(7, 19_000), F.repeat(F.lit("word "), 2000)).otherwise("short").alias("text"),
+        F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("string").alias("lang"),
+    )
+    by_size = np.zeros(FACTS + HASHED)
+    by_size[0] = 20.0  # weight of the logarithm of the size
+    models = [Linear(np.zeros(PAIRS), 0.0, np.zeros(PAIRS)), Linear(by_size, -10.0, np.zeros(FACTS + HASHED))]
+    find = lambda taken: [keys.tolist() for keys, _ in surest_keys(rows, models, np.array(taken, dtype=np.int64), 0, 5)]
+    assert [sorted(x) for x in find([])] == [[], [7, 19_000]]
+    assert find([7]) == [[], [19_000]]

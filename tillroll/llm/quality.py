@@ -9,6 +9,7 @@ labelled documents that neither has learned from.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text_units import NOT_SPACE, owners, slices, text_bytes, words
 
-#: Labelled and unlabelled documents learned from; random samples where there are more.
+#: Labelled documents learned from; a random sample where there are more.
 TRAINING_TEXTS = 4000
-POOL_TEXTS = 4000
 ROUNDS = 5
+#: Unlabelled documents that each classifier labels in a round: the surest of all, if their chance is at least so high.
+LABELLED_AT_ONCE = 400
+CONFIDENCE = 0.9
 PAIRS = 1024
 HASHED = 64
 FACTS = 10
@@ -94,27 +97,26 @@ def calibrated(model: Linear, view: np.ndarray, good: np.ndarray) -> Linear:
     return model._replace(scale=float(line.weights[0]) / 10, shift=float(line.bias - line.mean[0] * line.weights[0]))
 
 
-def co_train(views: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS) -> list[Linear]:
-    """Both classifiers after ``rounds`` exchanges of the surest pseudo-labels."""
+def co_train(views: list[np.ndarray], good: np.ndarray, surest: Callable, rounds: int = ROUNDS) -> list[Linear]:
+    """Both classifiers after ``rounds`` exchanges of the surest pseudo-labels.
+
+    ``surest(models, bad, fine)`` gives, for each classifier, both views and the labels of
+    the unlabelled documents that it is surest of, at most ``bad`` and ``fine`` of each class.
+    """
     held = np.arange(len(good)) % 5 == 0
     learned = [(v[~held], good[~held]) for v in views]
-    models = [fit_linear(*x) for x in learned]
-    left = np.arange(len(pool[0]))
-    each = max(1, len(left) // (4 * max(rounds, 1)))
+    fit = lambda: [calibrated(fit_linear(*x), v[held], good[held]) for x, v in zip(learned, views, strict=True)]
+    models = fit()
+    if not len(good) or good.all() or not good.any():
+        return models
+    # In the proportion that the labels have.
+    bad = min(max(1, int(LABELLED_AT_ONCE * (1 - good.mean()))), LABELLED_AT_ONCE - 1)
     for _ in range(rounds):
-        for k in (0, 1):
-            if len(left) < 2 * each:
-                break
-            order = np.argsort(models[k].logits(pool[k][left]))
-            # Of the surest documents of each class, in the proportion that the labels have.
-            bad = max(1, int(2 * each * (1 - good.mean())))
-            chosen = np.concatenate([order[:bad], order[len(order) - (2 * each - bad) :]])
-            labels = np.arange(len(chosen)) >= bad
+        for k, (found, labels) in enumerate(surest(models, bad, LABELLED_AT_ONCE - bad)):
             other = 1 - k
-            learned[other] = tuple(np.concatenate(x) for x in zip(learned[other], (pool[other][left[chosen]], labels), strict=True))
-            left = np.delete(left, chosen)
-        models = [fit_linear(*x) for x in learned]
-    return [calibrated(m, v[held], good[held]) for m, v in zip(models, views, strict=True)]
+            learned[other] = tuple(np.concatenate(x) for x in zip(learned[other], (found[other], labels), strict=True))
+        models = fit()
+    return models
 
 
 def _views(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
@@ -123,20 +125,52 @@ def _views(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [text_view(data, offsets), page_view(data, offsets, rows.column("source").to_pylist(), rows.column("lang").to_pylist())]
 
 
-def _sampled_views(rows: DataFrame, texts: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Both views and the labels of a random sample, made where the texts are."""
-    count = rows.count()
-    sample = rows.sample(min(1.0, texts / max(count, 1)), seed=1)
+def _collected_views(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Both views, the labels and the keys of a few rows; the views are made where the texts are."""
 
     def view(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 both = [pa.array([x.tobytes() for x in v], pa.binary()) for v in _views(part)]
-                yield pa.RecordBatch.from_arrays([*both, part.column("good")], names=["text", "page", "good"])
+                yield pa.RecordBatch.from_arrays([*both, part.column("good"), part.column("key")], names=["text", "page", "good", "key"])
 
-    found = sample.mapInArrow(view, "text binary, page binary, good boolean").toArrow()
+    found = rows.mapInArrow(view, "text binary, page binary, good boolean, key long").toArrow()
     matrix = lambda c, width: np.frombuffer(b"".join(found.column(c).to_pylist()), np.float32).reshape(-1, width)
-    return [matrix("text", PAIRS), matrix("page", FACTS + HASHED)], np.array(found.column("good").to_pylist(), dtype=bool)
+    views = [matrix("text", PAIRS), matrix("page", FACTS + HASHED)]
+    return views, np.array(found.column("good").to_pylist(), dtype=bool), np.array(found.column("key").to_pylist(), dtype=np.int64)
+
+
+def _ends(keys: np.ndarray, logits: np.ndarray, bad: int, fine: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys with the lowest and highest logits, as far as these are sure, from lowest to highest."""
+    keys, first = np.unique(keys, return_index=True)
+    order = np.argsort(logits[first], kind="stable")
+    keys, logits = keys[order], logits[first][order]
+    sure, rank = np.log(CONFIDENCE / (1 - CONFIDENCE)), np.arange(len(keys))
+    keep = ((logits <= -sure) & (rank < bad)) | ((logits >= sure) & (rank >= len(keys) - fine))
+    return keys[keep], logits[keep]
+
+
+def surest_keys(pool: DataFrame, models: list[Linear], taken: np.ndarray, bad: int, fine: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each classifier, keys and logits of the rows of the whole ``pool`` that it is surest of, without those ``taken``."""
+    shared = pool.sparkSession.sparkContext.broadcast((models, taken))
+
+    def pick(batches):
+        models, taken = shared.value
+        best = [(np.empty(0, np.int64), np.empty(0)) for _ in models]
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for a in range(0, part.num_rows, 4096):
+                    some = part.slice(a, 4096)
+                    keys = np.asarray(some.column("key"))
+                    new = ~np.isin(keys, taken)
+                    for k, (model, view) in enumerate(zip(models, _views(some), strict=True)):
+                        both = zip(best[k], (keys[new], model.logits(view)[new]), strict=True)
+                        best[k] = _ends(*map(np.concatenate, both), bad, fine)
+        for k, (keys, logits) in enumerate(best):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), k)), pa.array(keys), pa.array(logits)], names=["model", "key", "logit"])
+
+    found = pool.mapInArrow(pick, "model long, key long, logit double").toPandas()
+    return [_ends(x["key"].to_numpy(), x["logit"].to_numpy(), bad, fine) for x in (found[found["model"] == k] for k in range(len(models)))]
 
 
 def _read(docs: DataFrame, text_column: str) -> list[Column]:
@@ -145,11 +179,24 @@ def _read(docs: DataFrame, text_column: str) -> list[Column]:
 
 
 def train(docs: DataFrame, good: Column, text_column: str = "text") -> list[Linear]:
-    """Learn from a sample of the rows for which ``good`` is true or false; rows where it is null are the unlabelled ones."""
+    """Learn from the rows for which ``good`` is true or false, or a sample of them, and from all for which it is null, the unlabelled ones."""
     rows = docs.select(*_read(docs, text_column), good.cast("boolean").alias("good"))
-    views, labels = _sampled_views(rows.where("good is not null"), TRAINING_TEXTS)
-    pool, _ = _sampled_views(rows.where("good is null"), POOL_TEXTS)
-    return co_train(views, labels, pool)
+    rows = rows.withColumn("key", F.xxhash64("text", "source", "lang"))  # equal documents count once
+    labelled, pool = rows.where("good is not null"), rows.where("good is null")
+    views, labels, taken = _collected_views(labelled.sample(min(1.0, TRAINING_TEXTS / max(labelled.count(), 1)), seed=1))
+
+    def surest(models: list[Linear], bad: int, fine: int) -> list[tuple[list[np.ndarray], np.ndarray]]:
+        nonlocal taken
+        found = surest_keys(pool, models, taken, bad, fine)
+        wanted = np.unique(np.concatenate([keys for keys, _ in found]))
+        taken = np.concatenate([taken, wanted])
+        chosen = docs.sparkSession.createDataFrame([(k,) for k in wanted.tolist()], "key long")
+        both, _, keys = _collected_views(pool.join(F.broadcast(chosen), "key").dropDuplicates(["key"]))
+        order = np.argsort(keys)
+        at = [order[np.searchsorted(keys[order], mine)] for mine, _ in found]
+        return [([v[i] for v in both], logits > 0) for i, (_, logits) in zip(at, found, strict=True)]
+
+    return co_train(views, labels, surest)
 
 
 def score_quality(docs: DataFrame, models: list[Linear], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -175,17 +222,13 @@ def score_quality(docs: DataFrame, models: list[Linear], id_column: str = "doc_i
     return rows.mapInArrow(score, f"`{id_column}` {kind}, text_score double, page_score double, score double")
 
 
-def pick_training(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Rows of ``docs`` to learn from, with the column ``good``: null for those without a row in ``marks`` (doc_id, good).
+def with_labels(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``docs`` with the column ``good`` of ``marks`` (doc_id, good), null for those without a label.
 
-    Both samples are small at any size of the corpus, so they are broadcast and the texts are not shuffled.
+    Of many labels a sample is taken, which is small at any size of the corpus; so it is broadcast and the texts are not shuffled.
     """
-    ids = docs.select("doc_id")
     labelled = marks.sample(min(1.0, TRAINING_TEXTS / max(marks.count(), 1)), seed=1)
-    some = ids.sample(min(1.0, (TRAINING_TEXTS + POOL_TEXTS) / max(ids.count(), 1)), seed=2).distinct()
-    marked = marks.join(F.broadcast(some), "doc_id", "left_semi").select("doc_id")
-    pool = some.join(F.broadcast(marked), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("boolean"))
-    return docs.join(F.broadcast(labelled.select("doc_id", "good").unionByName(pool)), "doc_id")
+    return docs.join(F.broadcast(labelled.select("doc_id", "good")), "doc_id", "left")
 
 
 def quality_report(spark, folder: str) -> DataFrame:
@@ -193,7 +236,7 @@ def quality_report(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    learned = pick_training(docs, labels.where(~held_out & F.col("good").isNotNull()))
+    learned = with_labels(docs, labels.where(~held_out & F.col("good").isNotNull()))
     return score_quality(docs, train(learned, F.col("good"))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_score", "page_score"
     )
