@@ -9,7 +9,7 @@ import pytest
 from tillroll.plans import analytics, reports
 from tillroll.sources.tables import read_invoice_lines
 
-from conftest import folder
+from stored_tables import folder
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tillroll.operators import baskets, fifo
 from tillroll.sources.tables import INVOICE_LINE_TYPES, read_invoice_lines, table_path
 
-from conftest import folder
+from stored_tables import folder
 
 SCHEMA = ", ".join(f"{n} {t}" for n, t in INVOICE_LINE_TYPES)
 

@@ -8,7 +8,7 @@ import os
 from tillroll.plans import batch, jobs
 from tillroll.sources.tables import read_invoice_lines
 
-from conftest import folder
+from stored_tables import folder
 
 
 def test_report_batch_writes_every_report(spark, scratch_dir, capsys):

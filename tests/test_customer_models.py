@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import customer_models
 from tillroll.sources.tables import read_invoice_lines
 
-from conftest import folder
+from stored_tables import folder
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,7 @@ import pytest
 from tillroll.sources import extracts
 from tillroll.sources.tables import read_csv_lines, table_path
 
-from conftest import folder
+from stored_tables import folder
 
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")

@@ -10,7 +10,7 @@ import pytest
 
 from tillroll.plans import jobs
 
-from conftest import folder
+from stored_tables import folder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 

@@ -7,7 +7,7 @@ import pytest
 from tillroll.plans import jobs
 from tillroll.plans.sql import available_sql, load_sql
 
-from conftest import duck, folder, normalize
+from stored_tables import duck, folder, normalize
 
 
 @pytest.mark.parametrize("table_folder", ["sf0.01", "odd"])

@@ -10,7 +10,7 @@ from tillroll.plans import analytics, reports
 from tillroll.sources.tables import read_invoice_lines
 from tillroll.streaming import lines as streams
 
-from conftest import folder, normalize
+from stored_tables import folder, normalize
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ import pytest
 from tillroll.plans import analytics, reports
 from tillroll.sources.tables import INVOICE_LINE_TYPES, read_invoice_lines
 
-from conftest import folder
+from stored_tables import folder
 
 # Made up for the test: invoice, code, day, quantity, price, customer.
 LINES = [
