@@ -36,7 +36,11 @@ class Workspace:
     def result(self, df: DataFrame) -> DataFrame:
         """``df`` stored for good; all other tables of this workspace go."""
         out = stored(df, self.name)
+        self.delete()
+        return out
+
+    def delete(self) -> None:
+        """Delete the tables of this workspace."""
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-        return out
