@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequences
@@ -15,10 +16,12 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 @pytest.mark.parametrize("capacity", [4096, 100])
 def test_pieces_hold_all_tokens(spark, corpus, capacity):
-    extra = spark.createDataFrame([(5000, "It's DON'T stop… <|endoftext|> 12,3 é İstanbul ΣΑΣ ́x\x00y"), (5001, "a"), (5001, "a")], "doc_id long, text string")
-    docs = corpus.select("doc_id", "text").union(extra)
+    extra = spark.createDataFrame(
+        [(5000, "It's DON'T stop… <|endoftext|> 12,3 é İstanbul ΣΑΣ ́x\x00y"), (5001, "a"), (5001, "a"), (5002, "End<|endoftext|>of <|ENDOFTEXT|> <|endofText|>"), (5003, "<|endoftext|>"), (None, "no id")],
+        "doc_id long, text string",
+    )
+    docs = corpus.select("doc_id", "text").union(extra).withColumns({"length": F.lit("clash"), "piece": F.lit(1), "ids": F.lit(None)})
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     expected = []
     for r in docs.collect():
         ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]
@@ -26,7 +29,7 @@ def test_pieces_hold_all_tokens(spark, corpus, capacity):
             part = ids[start : start + capacity]
             expected.append((r.doc_id, piece, start, len(part), zlib.crc32(np.array(part, "<u4").tobytes())))
     got = pack_documents(docs, PATH, capacity=capacity).collect()
-    assert sorted(tuple(r)[:5] for r in got) == sorted(expected)
+    assert sorted((tuple(r)[:5] for r in got), key=repr) == sorted(expected, key=repr)
     sequences = {}
     for r in got:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))

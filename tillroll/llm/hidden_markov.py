@@ -1,7 +1,7 @@
 """Score texts with a hidden Markov language model trained on the corpus.
 
-States emit word classes: each frequent word is a class of its own, and all other
-words share one, inside which they are told apart by their counts.  Every Baum-Welch
+States emit word classes: each frequent word is a class of its own, and rarer words share
+one with those of about the same count, inside which they are told apart by their counts.  Every Baum-Welch
 iteration runs over all training texts: each task adds up the expected counts of its
 texts, Spark sums them, and the sums give the next parameters.  Texts are then
 scored with the exact forward recursion.
@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.stored import stored
+from tillroll.llm.stored import Workspace
 from tillroll.llm.text_units import LOWER, NOT_SPACE, Units, distinct, owners, signed, slices, text_bytes, words
 
 STATES = 8
 CLASSES = 1 << 15
-#: Most frequent words whose counts every task knows; the counts of others are joined.
+#: The first classes are shared: class 0 by the rarest words, each other one by words with up to four times the count of the one before.
+SHARED_CLASSES = 16
+#: Most frequent words whose class every task knows; all others are of class 0.
 KNOWN_WORDS = 1 << 20
 ITERATIONS = 6
 #: Texts are cut into stretches of so many words for training, not for scoring.
@@ -38,24 +40,27 @@ def _tokens(column: pa.Array) -> Units:
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words, sorted by hash."""
+    """The classes of the most frequent words, sorted by hash, and what each class holds in the training texts."""
 
     word: np.ndarray
-    count: np.ndarray
-    cls: np.ndarray  # 0 for words without a class of their own
-    tokens: int  # in the training texts
-    types: int
-    rare_tokens: int  # of class 0
-    rare_types: int
+    cls: np.ndarray
+    tokens: np.ndarray
+    types: np.ndarray
 
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1 if not among the known) and class of each word."""
+        """Count (-1 for words without a class of their own) and class of each word."""
         different, index = distinct(values)
         if not len(self.word):
             return np.full(len(values), -1), np.zeros(len(values), dtype=np.int64)
         at = np.minimum(np.searchsorted(self.word, different), len(self.word) - 1)
-        same = self.word[at] == different
-        return np.where(same, self.count[at], -1)[index], np.where(same, self.cls[at], 0)[index]
+        cls = np.where(self.word[at] == different, self.cls[at], 0)
+        return np.where(cls < SHARED_CLASSES, -1, self.tokens[cls])[index], cls[index]
+
+    def within_class(self) -> np.ndarray:
+        """What the logarithm (base 10) of a word's count plus one lacks to that of its share of its class; one unseen word is of class 0."""
+        whole = np.maximum(self.tokens + self.types, 1.0)
+        whole[0] = self.tokens[0] + self.types[0] + 1
+        return np.where(np.arange(len(whole)) < SHARED_CLASSES, -np.log10(whole), 0.0)
 
 
 class Parameters(NamedTuple):
@@ -126,7 +131,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for rows in slices(batch, "text", 8_000_000):
+            for rows in slices(batch, "text"):
                 values, index = distinct(_tokens(rows.column("text")).values)
                 yield pa.RecordBatch.from_arrays([pa.array(signed(values)), pa.array(np.bincount(index))], names=["word", "n"])
 
@@ -134,16 +139,24 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    word = np.asarray(top.column("word").combine_chunks()).view(np.uint64)
-    count = np.asarray(top.column("n").combine_chunks())
-    cls = np.zeros(len(word), dtype=np.int64)
-    own = min(len(word), CLASSES - 1)
-    cls[:own] = np.arange(1, own + 1)
+    """Classes for the words counted in ``counts`` (word, n).
+
+    How many words have about which count tells from which count on words are known and have classes of their own.
+    """
+    level = F.floor(32 * F.log2("n")).cast("int")
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).toPandas().sort_values("level", ascending=False)
+    from_top = levels["words"].cumsum()
+    least = lambda limit: int(levels["level"][from_top <= limit].min()) if (from_top <= limit).any() else 1 << 20
+    top = counts.where(level >= least(KNOWN_WORDS)).select("word", "n", (level >= least(CLASSES - SHARED_CLASSES)).alias("own")).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    count, own = top["n"].to_numpy(dtype=np.int64), top["own"].to_numpy(dtype=bool)
+    cls = np.minimum(np.log2(np.maximum(count, 1)) // 2 + 1, SHARED_CLASSES - 1).astype(np.int64)
+    cls[own] = SHARED_CLASSES + np.arange(own.sum())
+    tokens = np.bincount(cls, weights=count, minlength=CLASSES).astype(np.int64)
+    types = np.bincount(cls, minlength=CLASSES)
+    tokens[0], types[0] = levels["tokens"].sum() - count.sum(), levels["words"].sum() - len(count)
+    word = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(word)
-    tokens, types = int(total[0] or 0), int(total[1])
-    return Vocabulary(word[order], count[order], cls[order], tokens, types, tokens - int(count[:own].sum()), types - own)
+    return Vocabulary(word[order], cls[order], tokens, types)
 
 
 def word_classes(docs: DataFrame, known: Vocabulary) -> DataFrame:
@@ -179,10 +192,9 @@ def next_parameters(total: Parameters, weight: np.ndarray) -> Parameters:
 def baum_welch(docs: DataFrame, known: Vocabulary, iterations: int = ITERATIONS) -> Parameters:
     """Train on ``docs`` (text); each iteration adds up the expected counts of all of them."""
     spark = docs.sparkSession
-    stretches = stored(word_classes(docs, known), "classes")
-    weight = np.zeros(CLASSES)
-    np.add.at(weight, known.cls, known.count)
-    weight[0] = known.rare_tokens
+    work = Workspace(spark, "word-classes")
+    stretches = work.stored(word_classes(docs, known), "classes")
+    weight = known.tokens.astype(np.float64)
     model = first_parameters(weight)
     columns = [f"s{k}" for k in range(STATES)]
     for _ in range(iterations):
@@ -205,6 +217,7 @@ def baum_welch(docs: DataFrame, known: Vocabulary, iterations: int = ITERATIONS)
         whole = np.zeros((1 + STATES + len(weight), STATES))
         whole[found["row"].to_numpy(dtype=np.int64)] = found[columns].to_numpy()
         model = next_parameters(Parameters(whole[0], whole[1 : 1 + STATES], whole[1 + STATES :]), weight)
+    work.delete()
     return model
 
 
@@ -224,7 +237,8 @@ def score_texts(docs: DataFrame, in_training: Column, id_column: str = "doc_id",
         F.col(text_column).cast("string").alias("text"),
     )
     training = rows.where("in_training")
-    counts = stored(count_words(training), "words")
+    work = Workspace(docs.sparkSession, "language-model")
+    counts = work.stored(count_words(training), "words")
     known = vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast((known, baum_welch(training, known)))
     kind = rows.schema["id"].dataType.simpleString()
@@ -232,8 +246,9 @@ def score_texts(docs: DataFrame, in_training: Column, id_column: str = "doc_id",
 
     def score(batches):
         known, model = shared.value
+        within_class = known.within_class()
         for batch in batches:
-            for part in slices(batch, "text", 6_000_000):
+            for part in slices(batch, "text"):
                 tokens = _tokens(part.column("text"))
                 count, cls = known.find(tokens.values)
                 owner, n = owners(tokens.offsets), part.num_rows
@@ -241,7 +256,7 @@ def score_texts(docs: DataFrame, in_training: Column, id_column: str = "doc_id",
                 logs = np.log10(np.maximum(count, 0) + 1.0)
                 add = lambda x, n=n, owner=owner: np.bincount(owner, weights=x, minlength=n)
                 likelihood = forward(cls, tokens.offsets, model) / np.log(10)
-                within = add((cls == 0) * (logs - np.log10(known.rare_tokens + known.rare_types + 1)))
+                within = add(within_class[cls])
                 rare, times, cut = _other_words(tokens.values[~found], owner[~found], n)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -256,7 +271,7 @@ def score_texts(docs: DataFrame, in_training: Column, id_column: str = "doc_id",
                     names=names,
                 )
 
-    scored = stored(
+    scored = work.stored(
         rows.mapInArrow(
             score,
             f"row_key long, id {kind}, in_training boolean, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>",
@@ -270,15 +285,17 @@ def score_texts(docs: DataFrame, in_training: Column, id_column: str = "doc_id",
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more"))
     )
     more_logs = F.coalesce("more", F.lit(0.0))
-    return scored.join(more, "row_key", "left").select(
+    tokens, types = int(known.tokens.sum()), int(known.types.sum())
+    scores = scored.join(more, "row_key", "left").select(
         F.col("id").alias(id_column),
         "in_training",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(known.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more_logs - F.col("n_tokens") * F.log10(F.lit(float(known.tokens + known.types + 1)))).alias("base_score"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + more_logs - F.col("n_tokens") * F.log10(F.lit(float(tokens + types + 1)))).alias("base_score"),
         (F.col("score") + more_logs).alias("score"),
     )
+    return work.result(scores)
 
 
 def _other_words(values: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

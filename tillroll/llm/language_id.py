@@ -191,7 +191,7 @@ def _scored(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame
         known, table = shared.value, letter_table()
         names = np.array([*known.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            for rows in slices(batch, "text", 8_000_000):
+            for rows in slices(batch, "text"):
                 text = letters(rows.column("text"), table)
                 entropy = known.cross_entropy(text) if known.languages else np.zeros((rows.num_rows, 1))
                 best = entropy.argmin(axis=1)
@@ -213,11 +213,13 @@ def _scored(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame
                     names=[*keep, "best", "score", "entropy", "count", "accepted"],
                 )
 
-    return docs.select(*keep, "text").mapInArrow(score, f"{kinds}, best string, score double, entropy double, count long, accepted boolean")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, f"{kinds}, best string, score double, entropy double, count long, accepted boolean")
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column``, ``lang_pred``, ``score`` (0 to 1), ``accepted`` for each row.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False
+) -> DataFrame:
+    """``id_column``, ``lang_pred``, ``score`` (0 to 1), ``accepted`` for each row, and its ``text`` if asked for.
 
     Only the text is looked at.  ``lang_pred`` is a learned language, or ``und`` with score 0
     for texts that are null or have no letter (and for all texts if nothing could be learned).
@@ -225,7 +227,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     Repeated rows are each judged; other columns are not used.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return _scored(rows, model, ["id"]).select(F.col("id").alias(id_column), F.col("best").alias("lang_pred"), "score", "accepted")
+    texts = ["text"] if with_text else []
+    return _scored(rows, model, ["id", *texts]).select(F.col("id").alias(id_column), F.col("best").alias("lang_pred"), "score", "accepted", *texts)
 
 
 def language_report(spark, folder: str) -> DataFrame:
@@ -233,4 +236,4 @@ def language_report(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify_languages(docs, train(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

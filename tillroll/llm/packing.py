@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,15 +35,17 @@ class WordTokenizer:
     """Encodes each different word once.
 
     Right for tokenizers that never join text across white space and ignore case,
-    so that a text's ids are those of its words one after another.
+    so that a text's ids are those of its words one after another.  Only special tokens
+    have a case, so texts that hold one are encoded as a whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.whole = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # words come in lower case, where a special token may just seem to stand
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -63,6 +66,18 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offset of each text."""
+        special = np.zeros(len(column), dtype=bool)
+        for token in self.special:
+            special |= np.asarray(pc.match_substring(column, token).fill_null(False))
+        ids, offsets = self._encode_words(pc.if_else(pa.array(~special), column, "") if special.any() else column)
+        if special.any():
+            parts = np.split(ids, offsets[1:-1])
+            for i in np.flatnonzero(special).tolist():
+                parts[i] = np.array([*self.whole.encode(column[i].as_py(), add_special_tokens=False).ids, END_ID], dtype=np.uint32)
+            ids, offsets = np.concatenate(parts), np.append(0, np.cumsum([len(p) for p in parts]))
+        return ids, offsets
+
+    def _encode_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         data = LOWER[data]
         units = words(data, offsets, NOT_SPACE)
