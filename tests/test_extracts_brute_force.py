@@ -16,7 +16,7 @@ from stored_tables import folder
 
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-SLASH = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$")
+SLASH = re.compile(r"^(?!0)([0-9]{1,2})/(?!0)([0-9]{1,2})/([0-9]{4}) (?!0[0-9])([0-9]{1,2}):([0-9]{2})$")
 ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$")
 
 

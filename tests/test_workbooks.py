@@ -265,3 +265,17 @@ def test_damaged_member_is_reported_and_others_go_on(spark):
     rows = [("good.zip", bytearray(good)), ("bad.zip", damaged)]
     got = {r.path: r.error for r in workbooks.extract_workbooks(spark.createDataFrame(rows, "path string, content binary")).collect()}
     assert got == {"good.zip": None, "bad.zip": workbooks.UNREADABLE}
+
+
+def test_archive_with_an_empty_sheet_is_landed_once(spark, scratch_dir):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            empty = f"<worksheet {NS}><sheetData/></worksheet>".encode()
+            new.writestr(name, empty if name.startswith("xl/worksheets/") else old.read(name))
+    row = ("drop/empty.zip", dt.datetime(2023, 1, 5), make_archive([("b.xlsx", buf.getvalue())]))
+    archives = spark.createDataFrame([row], "path string, modified_at timestamp, content binary")
+    assert [tuple(r) for r in workbooks.workbook_to_csv(archives, f"{scratch_dir}/csv").collect()] == [("drop/empty.zip", 0)]
+    run = lambda: landing.land_archives(spark, archives, None, f"{scratch_dir}/extracts", f"{scratch_dir}/log").collect()
+    assert [tuple(r) for r in run()] == [("drop/empty.zip", "landed", 0)]
+    assert [tuple(r) for r in run()] == [("drop/empty.zip", "skipped", None)]

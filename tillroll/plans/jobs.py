@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import runtime
 from tillroll.operators import baskets, fifo
 from tillroll.operators.ranking import materialize
-from tillroll.plans import analytics, batch, customer_models, forecasting, reports
-from tillroll.sources import extracts, landing, workbooks
+from tillroll.plans import analytics, batch, changes, customer_models, forecasting, products, refunds, reports, star_schema
+from tillroll.sources import extracts, landing, repair, workbooks
 from tillroll.sources.csv_files import write_report
 from tillroll.sources.ingest_table import ingest_to_table
-from tillroll.sources.tables import read_csv_lines, read_invoice_lines, read_landing_log, read_workbook_archives
+from tillroll.sources.tables import read_csv_lines, read_invoice_lines, read_landing_log, read_table, read_workbook_archives
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import lines as stream_lines
 
@@ -150,6 +150,23 @@ def land_archives(spark: SparkSession, folder: str, work_dir: str | None = None)
     )
 
 
+def _daily_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The daily archives, the log of their landing runs, and the lines of the extracts those wrote."""
+    archives, log = (read_table(spark, folder, name) for name in ("daily_archives", "daily_landing_log"))
+    return archives, log, read_csv_lines(spark, folder, "daily_csv_lines")
+
+
+def extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that are missing, added or different between each daily archive and its landed extract."""
+    return repair.extract_reconciliation(*_daily_landing(spark, folder))
+
+
+def repair_landing(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Check each daily archive's extract, and land again whatever is missing, outdated or damaged."""
+    base = work_dir or runtime.new_work_dir(spark, "repair")
+    return repair.repair_landing(spark, *_daily_landing(spark, folder), f"{base}/extracts", f"{base}/log")
+
+
 # ----------------------------------------------------------- further reports
 
 
@@ -193,6 +210,24 @@ def dedupe_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return spark.read.schema(found.schema).parquet(target)
 
 
+def standardize_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines with one spelling per country and one name per stock code as a table, and return that table."""
+    target = out_dir or runtime.new_work_dir(spark, "standardized-lines")
+    found = products.standardize_lines(read_invoice_lines(spark, folder))
+    found.write.mode("overwrite").parquet(target)
+    return spark.read.schema(found.schema).parquet(target)
+
+
+def build_star_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines as a fact table with customer, product, country and calendar tables; one row per table."""
+    return star_schema.build_star_schema(read_invoice_lines(spark, folder), out_dir or runtime.new_work_dir(spark, "star-schema"))
+
+
+product_groups = _over_lines(products.product_groups)
+refund_price_check = _over_lines(refunds.refund_price_check)
+returns_by_reason_code = _over_lines(refunds.returns_by_reason_code)
+revenue_change_drivers = _over_lines(changes.revenue_change_drivers)
+restated_revenue = _over_csv_lines(changes.restated_revenue)
 description_variants = _over_lines(analytics.description_variants)
 invoice_consistency_check = _over_lines(analytics.invoice_consistency_check)
 customer_country_conflicts = _over_lines(analytics.customer_country_conflicts)
@@ -282,6 +317,7 @@ product_recommendations = _over_lines(baskets.product_recommendations)
 
 
 demand_forecast = _over_lines(forecasting.demand_forecast)
+demand_forecast_backtest = _over_lines(forecasting.demand_forecast_backtest)
 customer_segments = _over_lines(forecasting.customer_segments)
 
 

@@ -122,6 +122,12 @@ def _classified(csv_lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def typed_from_text() -> list[Column]:
+    """The eight invoice-line columns from text columns with the names of ``EXTRACT_HEADER``; invalid values are null."""
+    typed = {text: convert(F.col(text)).alias(out) for text, out, convert, _ in TYPED}
+    return [typed.get(name, F.col(name)) for _, name in EXTRACT_HEADER]
+
+
 def _typed_columns() -> list[Column]:
     return [
         "invoice_no",
@@ -158,6 +164,11 @@ def latest_deliveries(csv_lines: DataFrame) -> DataFrame:
     return csv_lines.join(newest, DELIVERY, "left_semi")
 
 
+def clean_lines(csv_lines: DataFrame) -> DataFrame:
+    """Typed lines of every delivery, without the malformed ones."""
+    return _classified(csv_lines).filter(F.col("reason").isNull()).select("file_path", "landed_at", "line_no", *_typed_columns())
+
+
 def ingest_csv_lines(csv_lines: DataFrame, *, keep_landed_at: bool = False) -> DataFrame:
     """Clean typed lines of the newest delivery of every file (a multiset)."""
     clean = _classified(latest_deliveries(csv_lines)).filter(F.col("reason").isNull())

@@ -21,10 +21,14 @@ from tillroll.sources.workbooks import archive_status, write_extracts
 LOG_SCHEMA = "path string, stage string, status string, logged_at timestamp, output_path string, run_id string"
 
 
+def committed_entries(log: DataFrame) -> DataFrame:
+    """The entries that tell of a complete extract."""
+    return log.filter((F.col("stage") == "convert") & (F.col("status") == "committed"))
+
+
 def committed_paths(log: DataFrame) -> DataFrame:
     """Distinct archive paths with a committed convert entry."""
-    done = log.filter((F.col("stage") == "convert") & (F.col("status") == "committed"))
-    return done.select("path").distinct()
+    return committed_entries(log).select("path").distinct()
 
 
 def pending_archives(archives: DataFrame, log: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _entries(df: DataFrame, stage: str, status, run_id: str, output_path=None) -> DataFrame:
+def log_entries(df: DataFrame, stage: str, status, run_id: str, output_path=None) -> DataFrame:
     return df.select(
         "path",
         F.lit(stage).alias("stage"),
@@ -78,8 +82,8 @@ def land_archives(
     done = committed_paths(log)
     pending = archives.join(done, "path", "left_anti")
 
-    starts = _entries(pending, "extract", "started", run_id).unionByName(
-        _entries(pending, "convert", "started", run_id)
+    starts = log_entries(pending, "extract", "started", run_id).unionByName(
+        log_entries(pending, "convert", "started", run_id)
     )
     starts.write.mode("append").parquet(log_dir)
 
@@ -99,8 +103,8 @@ def land_archives(
 
     extract_status = F.when(F.col("outcome").isin("landed", "failed"), F.lit("committed")).otherwise(F.lit("failed"))
     convert_status = F.when(F.col("outcome") == "landed", F.lit("committed")).otherwise(F.lit("failed"))
-    finals = _entries(outcomes, "extract", extract_status, run_id).unionByName(
-        _entries(outcomes, "convert", convert_status, run_id, F.col("output_path"))
+    finals = log_entries(outcomes, "extract", extract_status, run_id).unionByName(
+        log_entries(outcomes, "convert", convert_status, run_id, F.col("output_path"))
     )
     finals.write.mode("append").parquet(log_dir)
 

@@ -40,8 +40,8 @@ def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return typed_lines(read_table(spark, folder, "invoice_lines"))
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "csv_lines").select(
+def read_csv_lines(spark: SparkSession, folder: str, table: str = "csv_lines") -> DataFrame:
+    return read_table(spark, folder, table).select(
         F.col("file_path").cast("string"),
         F.col("landed_at").cast("timestamp"),
         F.col("line_no").cast("int"),
