@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import passage_dedup, suffix_dedup
-from tillroll.llm.passage_dedup import drop_repeated_passages
+from tillroll.llm.passage_dedup import _sorted_counts, drop_repeated_passages
+from tillroll.llm.repeated_spans import Windowing, repeated_spans, with_row_key, with_spans
 from tillroll.llm.suffix_dedup import common_prefixes, drop_repeated_strings, suffix_array
 
 
@@ -81,3 +83,15 @@ def test_suffix_array_and_prefixes():
             a, b = raw[order[k - 1] :], raw[order[k] :]
             same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
             assert shared[k] == min(same, 50)
+
+
+def test_work_grows_with_equal_rows_not_with_their_square(spark):
+    words = " ".join(f"w{i}" for i in range(400))  # made up
+    attached = []
+    for n in (10, 40):
+        rows = spark.createDataFrame([(1, words)] * n, "doc_id long, text string")
+        keyed = with_row_key(rows, "doc_id", "text")
+        spans = repeated_spans(keyed.select("row_key", "text"), Windowing(True, 35, 8), _sorted_counts, 100_000)
+        attached.append(with_spans(keyed, spans).agg(F.sum(F.size("first"))).first()[0])
+        assert {r.n_removed for r in drop_repeated_passages(rows).collect()} == {400}
+    assert attached[1] == 4 * attached[0]

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.stored import Workspace
 from tillroll.llm.text_units import LOWER, NOT_SPACE, Units, distinct, owners, signed, slices, text_bytes, words
+from tillroll.storage import Workspace
 
 STATES = 8
 CLASSES = 1 << 15
@@ -147,14 +147,16 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).toPandas().sort_values("level", ascending=False)
     from_top = levels["words"].cumsum()
     least = lambda limit: int(levels["level"][from_top <= limit].min()) if (from_top <= limit).any() else 1 << 20
-    top = counts.where(level >= least(KNOWN_WORDS)).select("word", "n", (level >= least(CLASSES - SHARED_CLASSES)).alias("own")).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    count, own = top["n"].to_numpy(dtype=np.int64), top["own"].to_numpy(dtype=bool)
+    top = counts.where(level >= least(KNOWN_WORDS)).select("word", "n", (level >= least(CLASSES - SHARED_CLASSES)).cast("int").alias("own")).toArrow()
+    word, count, own = (np.asarray(top.column(c).combine_chunks()) for c in ("word", "n", "own"))
+    order = np.lexsort((word, -count))
+    word, count, own = word[order], count[order], own[order] == 1
     cls = np.minimum(np.log2(np.maximum(count, 1)) // 2 + 1, SHARED_CLASSES - 1).astype(np.int64)
     cls[own] = SHARED_CLASSES + np.arange(own.sum())
     tokens = np.bincount(cls, weights=count, minlength=CLASSES).astype(np.int64)
     types = np.bincount(cls, minlength=CLASSES)
     tokens[0], types[0] = levels["tokens"].sum() - count.sum(), levels["words"].sum() - len(count)
-    word = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    word = word.view(np.uint64)
     order = np.argsort(word)
     return Vocabulary(word[order], cls[order], tokens, types)
 

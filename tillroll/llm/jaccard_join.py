@@ -25,14 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.stored import Workspace
 from tillroll.llm.text_units import LOWER, NOT_SPACE, mix, owners, prefix_sums, signed, slices, span_hash, text_bytes, words
+from tillroll.storage import Workspace
 
 SHINGLE_WORDS = 4
 PERCENT = 85
 #: A band's largest size over its smallest is about (1 / 0.85) ** 2, so that a set stands in two bands on average.
 BAND_POWER = 2
 PARITY_WORDS = 16
+#: Rows that share a label are dealt over so many tasks.
+DEALS = 16
 _ROWS = 4096
 _HASH_BITS = 52
 
@@ -240,6 +242,12 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, perce
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the labels of their ``key``, or null; the rows of one key are dealt over several tasks."""
+    dealt = rows.withColumn("deal", F.pmod("row_key", F.lit(DEALS)).cast("int"))
+    return dealt.join(labels.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1)))), [key, "deal"], "left").drop("deal")
+
+
 def similar_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -292,13 +300,11 @@ def similar_documents(
     across = side("a").join(side("b"), "signature").where(F.expr("a < b and in_a <> in_b") & _may_link(percent)).select("a", "b").distinct()
     links = links.union(work.stored(_links(across, sets, docs, shingle_words, percent), "links"))
 
-    grouped = members.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("print")).alias("print")).join(
-        connected_components(links).withColumnRenamed("node", "print"), "print", "left"
-    )
-    grouped = grouped.withColumn("group", F.coalesce("component", "print"))
-    least = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("least"))
+    linked = members.select("row_key", "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("print")).alias("print"))
+    grouped = _labelled(linked, connected_components(links).withColumnRenamed("node", "print"), "print").withColumn("group", F.coalesce("component", "print"))
+    least = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
     return work.result(
-        grouped.join(least, "group", "left").select(
+        _labelled(grouped, least.drop("n"), "group").select(
             F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")
         )
     )

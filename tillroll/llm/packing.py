@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.stored import stored
 from tillroll.llm.text_units import LOWER, NOT_SPACE, distinct, slices, text_bytes, words
+from tillroll.storage import stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1

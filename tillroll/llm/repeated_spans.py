@@ -26,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.stored import Workspace
 from tillroll.llm.text_units import (
     NOT_SPACE,
     Units,
@@ -42,6 +41,7 @@ from tillroll.llm.text_units import (
     text_bytes,
     words,
 )
+from tillroll.storage import Workspace
 
 PIECES = "row_key long, minimiser long, content long, first int, windows int, at int, size int, again boolean"
 #: A longer piece is cut there, so that one text of a single repeated word still travels in parts.
@@ -237,6 +237,7 @@ def repeated_spans(docs: DataFrame, how: Windowing, find: Callable, part_bytes:
     texts = (
         met.where(F.col("mixed") & (F.col("chosen") == place))
         .select("row_key", "minimiser", "first", "at", "size")
+        .dropDuplicates(["row_key", "first"])  # equal rows have one key
         .join(docs.select("row_key", F.col("text").cast("binary").alias("bytes")).where("text is not null"), "row_key")
         .select("row_key", "minimiser", "first", F.expr("substring(bytes, at + 1, size)").alias("piece"))
     )
@@ -261,7 +262,7 @@ def covered(first: list[int], windows: list[int], width: int, end: int) -> list[
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the runs of each row's repeated windows as two arrays (null for none)."""
-    gathered = spans.groupBy("row_key").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    gathered = spans.groupBy("row_key").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
     return docs.join(gathered, "row_key", "left").select(
         *docs.columns, F.col("runs.first").alias("first"), F.col("runs.windows").alias("windows")
     )
