@@ -12,9 +12,9 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import runtime
-from tillroll.operators import baskets, fifo
+from tillroll.operators import baskets, fifo, similarity
 from tillroll.operators.ranking import materialize
-from tillroll.plans import analytics, batch, changes, customer_models, forecasting, products, refunds, reports, star_schema
+from tillroll.plans import analytics, batch, changes, customer_models, forecasting, invoices, products, refunds, reports, star_schema
 from tillroll.sources import extracts, landing, repair, workbooks
 from tillroll.sources.csv_files import write_report
 from tillroll.sources.ingest_table import ingest_to_table
@@ -202,20 +202,31 @@ line_class_counts = _over_lines(analytics.line_class_counts)
 duplicate_lines = _over_lines(analytics.duplicate_lines)
 
 
+def _written_table(found: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """``found`` written as a table, and read from there."""
+    target = out_dir or runtime.new_work_dir(found.sparkSession, name)
+    found.write.mode("overwrite").parquet(target)
+    return found.sparkSession.read.schema(found.schema).parquet(target)
+
+
 def dedupe_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the lines without exact duplicate rows as a table, and return that table."""
-    target = out_dir or runtime.new_work_dir(spark, "deduplicated-lines")
-    found = analytics.dedupe_lines(read_invoice_lines(spark, folder))
-    found.write.mode("overwrite").parquet(target)
-    return spark.read.schema(found.schema).parquet(target)
+    return _written_table(analytics.dedupe_lines(read_invoice_lines(spark, folder)), "deduplicated-lines", out_dir)
 
 
 def standardize_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the lines with one spelling per country and one name per stock code as a table, and return that table."""
-    target = out_dir or runtime.new_work_dir(spark, "standardized-lines")
-    found = products.standardize_lines(read_invoice_lines(spark, folder))
-    found.write.mode("overwrite").parquet(target)
-    return spark.read.schema(found.schema).parquet(target)
+    return _written_table(products.standardize_lines(read_invoice_lines(spark, folder)), "standardized-lines", out_dir)
+
+
+def fill_missing_values(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines with gaps filled in from the other lines of their invoice as a table, and return that table."""
+    return _written_table(invoices.fill_missing_values(read_invoice_lines(spark, folder)), "filled-lines", out_dir)
+
+
+def missing_invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in the invoice numbering of the landed daily extracts."""
+    return invoices.missing_invoice_numbers(read_csv_lines(spark, folder, "daily_csv_lines"))
 
 
 def build_star_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -309,6 +320,7 @@ product_pairs = _over_lines(baskets.top_pairs)
 product_pairs.__name__ = "product_pairs"
 frequent_itemsets = _over_lines(baskets.frequent_itemsets)
 association_rules = _over_lines(baskets.association_rules)
+similar_products = _over_lines(similarity.similar_products)
 match_returns_to_sales = _over_lines(fifo.match_returns_to_sales)
 product_recommendations = _over_lines(baskets.product_recommendations)
 

@@ -24,7 +24,7 @@ def product_groups(lines: DataFrame) -> DataFrame:
     return grouped.join(totals, "product_group").select("stock_code", "product_group", "group_codes", "group_units")
 
 
-def _most_frequent(rows: DataFrame, key: str, text: str, output: str) -> DataFrame:
+def most_frequent(rows: DataFrame, key: str, text: str, output: str) -> DataFrame:
     """The ``text`` that most rows of each ``key`` have; of equally frequent ones the smallest."""
     counts = rows.groupBy(key, text).agg(F.count("*").alias("n"))
     return counts.groupBy(key).agg(F.min(F.struct(-F.col("n"), text))[text].alias(output))
@@ -38,8 +38,8 @@ def standardize_lines(lines: DataFrame) -> DataFrame:
     when the job runs on them again.
     """
     keyed = lines.withColumns({"_country": F.lower(F.trim("country")), "_spelling": F.trim("country"), "_name": F.trim("description")})
-    spellings = _most_frequent(keyed.filter(F.col("_country").isNotNull()), "_country", "_spelling", "_standard")
+    spellings = most_frequent(keyed.filter(F.col("_country").isNotNull()), "_country", "_spelling", "_standard")
     named = valid_sales(keyed).filter(F.col("stock_code").isNotNull() & F.col("_name").isNotNull())
-    names = _most_frequent(named, "stock_code", "_name", "product_name")
+    names = most_frequent(named, "stock_code", "_name", "product_name")
     joined = keyed.join(spellings, "_country", "left").join(names, "stock_code", "left")
     return joined.select(*(F.col("_standard").alias(c) if c == "country" else F.col(c) for c in lines.columns), "product_name")
