@@ -30,8 +30,8 @@ EXTRACT_HEADER = [
 ]
 DELIVERY = ["file_path", "landed_at"]
 
-# A comma splits fields only when an even number of quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in a line read from its end: commas between quotes belong to the field.
+_FIELD_FROM_END = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _BOM = "\ufeff"
 
 
@@ -46,10 +46,11 @@ def clean_line(line: str | Column, line_no: str | Column) -> Column:
 def split_fields(text: Column) -> Column:
     """Fields of one CSV line: outer quotes removed, doubled quotes undone.
 
-    Lines without a quote take a plain split on commas; only quoted lines pay
-    for the quote-aware pattern.
+    Lines without a quote take a plain split on commas.  Others are matched in one pass
+    from the end, so in a line cut off within quotes the fields before the open quote form one.
     """
-    quoted_split = F.split(text, _FIELD_SPLIT, -1)
+    from_end = F.regexp_extract_all(F.concat(F.lit(","), F.reverse(text)), F.lit(_FIELD_FROM_END), 1)
+    quoted_split = F.transform(F.reverse(from_end), F.reverse)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -109,7 +110,7 @@ TYPED = [
 ]
 
 
-def _classified(csv_lines: DataFrame) -> DataFrame:
+def classified_lines(csv_lines: DataFrame) -> DataFrame:
     """Data lines with text fields, typed values (``_v_<name>``) and the first reason, if any."""
     data = _data_lines(csv_lines)
     named = data.select("file_path", "landed_at", "line_no", "line", "_fields", "_width", *_named_fields(data))
@@ -128,7 +129,8 @@ def typed_from_text() -> list[Column]:
     return [typed.get(name, F.col(name)) for _, name in EXTRACT_HEADER]
 
 
-def _typed_columns() -> list[Column]:
+def typed_columns() -> list[Column]:
+    """The eight invoice-line columns of :func:`classified_lines`."""
     return [
         "invoice_no",
         "stock_code",
@@ -143,13 +145,13 @@ def _typed_columns() -> list[Column]:
 
 def normalize_lines(csv_lines: DataFrame) -> DataFrame:
     """Parsed lines typed: INT quantity, TIMESTAMP_NTZ time, DECIMAL price, BIGINT customer."""
-    fit = _classified(csv_lines).filter(_fields_fit())
-    return fit.select("file_path", "landed_at", "line_no", *_typed_columns())
+    fit = classified_lines(csv_lines).filter(_fields_fit())
+    return fit.select("file_path", "landed_at", "line_no", *typed_columns())
 
 
 def quarantine_csv_rows(csv_lines: DataFrame) -> DataFrame:
     """Malformed data lines with the first reason that applies and the raw text."""
-    return _classified(csv_lines).filter(F.col("reason").isNotNull()).select(
+    return classified_lines(csv_lines).filter(F.col("reason").isNotNull()).select(
         "file_path", "landed_at", "line_no", "reason", "line"
     )
 
@@ -166,14 +168,12 @@ def latest_deliveries(csv_lines: DataFrame) -> DataFrame:
 
 def clean_lines(csv_lines: DataFrame) -> DataFrame:
     """Typed lines of every delivery, without the malformed ones."""
-    return _classified(csv_lines).filter(F.col("reason").isNull()).select("file_path", "landed_at", "line_no", *_typed_columns())
+    return classified_lines(csv_lines).filter(F.col("reason").isNull()).select("file_path", "landed_at", "line_no", *typed_columns())
 
 
-def ingest_csv_lines(csv_lines: DataFrame, *, keep_landed_at: bool = False) -> DataFrame:
+def ingest_csv_lines(csv_lines: DataFrame) -> DataFrame:
     """Clean typed lines of the newest delivery of every file (a multiset)."""
-    clean = _classified(latest_deliveries(csv_lines)).filter(F.col("reason").isNull())
-    cols = ["file_path"] + (["landed_at"] if keep_landed_at else []) + ["line_no"]
-    return clean.select(*cols, *_typed_columns())
+    return clean_lines(latest_deliveries(csv_lines)).drop("landed_at")
 
 
 def late_csv_lines(csv_lines: DataFrame, min_lag_seconds: int = 3 * 86400) -> DataFrame:
@@ -204,7 +204,7 @@ def delivery_summary(csv_lines: DataFrame) -> DataFrame:
         F.count_distinct("landed_at").alias("deliveries"),
         F.max("landed_at").alias("latest_landed_at"),
     )
-    latest = _classified(latest_deliveries(csv_lines)).groupBy("file_path").agg(
+    latest = classified_lines(latest_deliveries(csv_lines)).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("good_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 from tillroll.functions.lines import LINE_COLUMNS
-from tillroll.sources.extracts import DELIVERY, ingest_csv_lines, quarantine_csv_rows
+from tillroll.sources.extracts import DELIVERY, classified_lines, typed_columns
+from tillroll.storage import Workspace
 
 # The marker row also tells how many raw lines of the delivery had arrived.
 ARRIVED = "delivery_lines"
+LINES_PER_TASK = 1_000_000
 TABLE_COLUMNS = ["landed_at", "line_no", *LINE_COLUMNS, "file_path"]
 QUARANTINE_COLUMNS = ["landed_at", "line_no", "reason", "line", "file_path"]
 
@@ -48,9 +50,10 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).filter(F.col("line_no") > 0).drop(ARRIVED)
 
 
-def _markers(newest: DataFrame, columns: list[str]) -> DataFrame:
-    base = newest.select("file_path", "landed_at", F.lit(0).cast("int").alias("line_no"), ARRIVED)
-    return base.select(*[F.col(c) if c in base.columns else F.lit(None).alias(c) for c in columns])
+def _markers(newest: DataFrame, rows: DataFrame, further: list[str]) -> DataFrame:
+    """One marker row for each delivery, with the columns of ``rows`` and ``further`` ones of ``newest``."""
+    known = {"line_no": F.lit(0)} | {c: F.col(c) for c in DELIVERY}
+    return newest.select(*(known.get(c, F.lit(None)).cast(rows.schema[c].dataType).alias(c) for c in rows.columns), *further)
 
 
 def upsert_deliveries(spark: SparkSession, csv_lines: DataFrame, table_dir: str, quarantine_dir: str) -> int:
@@ -69,21 +72,18 @@ def upsert_deliveries(spark: SparkSession, csv_lines: DataFrame, table_dir: str,
         touched = newest.count()
         if touched == 0:
             return 0
-        lines = csv_lines.join(newest, DELIVERY, "left_semi")
-        good = ingest_csv_lines(lines, keep_landed_at=True)
-        typed = good.select(*TABLE_COLUMNS).unionByName(
-            _markers(newest, [*TABLE_COLUMNS, ARRIVED]).select(
-                *[F.col(c).cast(good.schema[c].dataType) for c in TABLE_COLUMNS], ARRIVED
-            ),
-            allowMissingColumns=True,
-        )
-        bad = quarantine_csv_rows(lines)
-        flagged = bad.select(*QUARANTINE_COLUMNS).unionByName(_markers(newest, QUARANTINE_COLUMNS).select(
-            *[F.col(c).cast(bad.schema[c].dataType) for c in QUARANTINE_COLUMNS]
-        ))
-        for rows, target in ((flagged, quarantine_dir), (typed, table_dir)):
-            writer = rows.repartition("file_path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("file_path").parquet(target)
+        sorted_out = classified_lines(csv_lines.join(newest, DELIVERY, "left_semi"))
+        work = Workspace(spark, "ingest-lines")
+        # Typed once and stored; both tables are written from there.
+        lines = work.stored(sorted_out.select("landed_at", "line_no", "reason", "line", "file_path", *typed_columns()), "typed")
+        good = lines.filter(F.col("reason").isNull()).select(*TABLE_COLUMNS)
+        bad = lines.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        for rows, target in ((bad, quarantine_dir), (good, table_dir)):
+            marked = rows.unionByName(_markers(newest, rows, [ARRIVED] if rows is good else []), allowMissingColumns=True)
+            # A large file is written by several tasks.
+            dealt = marked.repartition("file_path", F.floor(F.col("line_no") / LINES_PER_TASK))
+            dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_path").parquet(target)
+        work.delete()
         return touched
     finally:
         newest.unpersist()
