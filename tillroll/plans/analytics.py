@@ -11,6 +11,7 @@ puts its raw lines into a single task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tillroll.functions.lines import (
 )
 from tillroll.functions.money import half_up_quotient, mean_half_up, pct_half_up, round_money
 from tillroll.operators.ranking import materialize, ntile_of, with_global_rank, with_global_row_number, with_neighbour
+from tillroll.plans.invoices import SHARED_BY_INVOICE
 from tillroll.plans.reports import invoice_line_counts, invoice_totals, known_customer_sales, valid_sales
 
 AS_OF = dt.date(2024, 1, 1)
@@ -503,19 +505,21 @@ def pareto_customers(lines: DataFrame) -> DataFrame:
 
 
 def line_quality_report(lines: DataFrame) -> DataFrame:
-    """Per column: total rows, nulls and distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in LINE_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null_{c}"))
-        aggs.append(F.count_distinct(c).alias(f"_distinct_{c}"))
-    one = lines.agg(*aggs)
-    stack = ", ".join(f"'{c}', _null_{c}, _distinct_{c}" for c in LINE_COLUMNS)
-    return one.selectExpr(f"stack({len(LINE_COLUMNS)}, {stack}) as (column_name, null_count, distinct_values)", "_rows").select(
-        "column_name",
-        F.col("_rows").alias("total_rows"),
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-    )
+    """Per column: total rows, nulls and distinct non-null values.
+
+    Each column is counted by value on its own, so a task passes on one row for each value it has met.
+    """
+
+    def profile(c: str) -> DataFrame:
+        values = lines.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, LINE_COLUMNS))
 
 
 def line_class_counts(lines: DataFrame, prefix: str = RETURN_PREFIX) -> DataFrame:
@@ -567,18 +571,16 @@ def description_variants(lines: DataFrame) -> DataFrame:
 
 
 def invoice_consistency_check(lines: DataFrame) -> DataFrame:
-    """Invoices whose lines disagree on customer, country or time."""
-    per = lines.filter(F.col("invoice_no").isNotNull()).groupBy("invoice_no").agg(
-        _null_as_value_distinct("customer_id").alias("customers"),
-        _null_as_value_distinct("country").alias("countries"),
-        _null_as_value_distinct("invoice_ts").alias("timestamps"),
-    )
-    return per.filter((F.col("customers") > 1) | (F.col("countries") > 1) | (F.col("timestamps") > 1)).select(
-        "invoice_no",
-        F.col("customers").cast("bigint"),
-        F.col("countries").cast("bigint"),
-        F.col("timestamps").cast("bigint"),
-    )
+    """Invoices whose lines disagree on customer, country or time.
+
+    Smallest and greatest values tell which invoices disagree; only their lines are counted by value.
+    """
+    named = lines.filter(F.col("invoice_no").isNotNull()).select("invoice_no", *SHARED_BY_INVOICE)
+    mixed = [(F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))) for c in SHARED_BY_INVOICE]
+    marked = named.groupBy("invoice_no").agg(reduce(lambda a, b: a | b, (F.coalesce(m, F.lit(False)) for m in mixed)).alias("mixed"))
+    per = named.join(marked.filter("mixed"), "invoice_no", "left_semi").groupBy("invoice_no")
+    names = ["customers", "countries", "timestamps"]
+    return per.agg(*(_null_as_value_distinct(c).cast("bigint").alias(n) for c, n in zip(SHARED_BY_INVOICE, names)))
 
 
 def customer_country_conflicts(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Run it with ``python -m tillroll.plans.batch --input PATH --output DIR``.
 The input is either a folder of stored tables holding ``csv_lines`` (landed
 extract lines, typed by the ingest rules) or a CSV file or folder with the
 extract header.  The typed lines are persisted once and shared by every
-report; each report's row count is counted over the persisted lines.
+report; each report's rows are counted while they are written.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import runtime
 from tillroll.functions.lines import HOME_COUNTRY, RETURN_PREFIX
@@ -86,11 +87,10 @@ def run_reports(
 
     def write_one(spec: ReportSpec) -> tuple[str, int]:
         name, single, build = spec
-        report = build(typed)
+        written = Observation(name)
+        report = build(typed).observe(written, F.count(F.lit(1)).alias("rows"))
         write_report(report, f"{out_dir.rstrip('/')}/{name}", single_file=single)
-        # Counted over the persisted lines (a count drops the report's sort);
-        # reading the files back would miss a row that is a single null.
-        return name, report.count()
+        return name, written.get["rows"]
 
     try:
         typed.count()

@@ -43,21 +43,21 @@ foreign_sales = _over_lines(reports.foreign_sales)
 ingest_counts = _over_lines(reports.ingest_counts)
 
 
-def _written_report(report: Callable[[DataFrame], DataFrame], spark: SparkSession, folder: str, out_dir: str | None) -> DataFrame:
-    """The report, computed once and written as a headed CSV folder with several parts."""
-    found = materialize(report(read_invoice_lines(spark, folder)))
-    write_report(found, out_dir or runtime.new_work_dir(spark, report.__name__), single_file=False)
-    return found
-
-
 def invoice_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the distinct invoice numbers in ascending order as a CSV folder, and return them."""
-    return _written_report(reports.invoice_list, spark, folder, out_dir)
+    found = materialize(reports.invoice_list(read_invoice_lines(spark, folder)))
+    write_report(found, out_dir or runtime.new_work_dir(spark, "invoice_list"), single_file=False)
+    return found
 
 
 def enriched_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write every known customer's sale lines with the customer's summary as a CSV folder, and return them."""
-    return _written_report(reports.enriched_sales, spark, folder, out_dir)
+    """Write every known customer's sale lines with the customer's summary as a CSV folder, and return them.
+
+    The result is as large as the lines, so no further copy of it is stored.
+    """
+    found = reports.enriched_sales(read_invoice_lines(spark, folder))
+    write_report(found, out_dir or runtime.new_work_dir(spark, "enriched_sales"), single_file=False)
+    return found
 
 
 invoice_count = _over_lines(reports.invoice_count)
