@@ -18,6 +18,7 @@ from tillroll.plans import analytics, batch, changes, customer_models, forecasti
 from tillroll.sources import extracts, landing, repair, workbooks
 from tillroll.sources.csv_files import write_report
 from tillroll.sources.ingest_table import ingest_to_table
+from tillroll.sources.sales_table import load_archives, monthly_sales
 from tillroll.sources.tables import read_csv_lines, read_invoice_lines, read_landing_log, read_table, read_workbook_archives
 from tillroll.streaming import ingest as stream_ingest
 from tillroll.streaming import lines as stream_lines
@@ -167,6 +168,13 @@ def repair_landing(spark: SparkSession, folder: str, work_dir: str | None = None
     return repair.repair_landing(spark, *_daily_landing(spark, folder), f"{base}/extracts", f"{base}/log")
 
 
+def nightly_sales_update(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Load new and replaced daily archives into the sales table in ``work_dir``; return the monthly figures."""
+    base = work_dir or runtime.new_work_dir(spark, "sales")
+    load_archives(read_table(spark, folder, "daily_archives"), base)
+    return monthly_sales(spark, base)
+
+
 # ----------------------------------------------------------- further reports
 
 
