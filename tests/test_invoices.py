@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
-from tillroll.plans.invoices import fill_missing_values, missing_invoice_numbers
+import pytest
+
+from tillroll.plans import jobs
+from tillroll.plans.invoices import fill_missing_values, invoice_documents, missing_invoice_numbers
 from tillroll.sources.tables import INVOICE_LINE_TYPES, read_invoice_lines
 
 from stored_tables import folder, normalize
@@ -59,3 +64,32 @@ def test_runs_of_missing_numbers(spark):
 def test_no_numbers_have_no_gaps(spark):
     assert missing_invoice_numbers(deliveries(spark, ("a", 1, []))).collect() == []
     assert missing_invoice_numbers(deliveries(spark, ("a", 1, [5]))).collect() == []
+
+
+def most_frequent(values):
+    found = Counter(v for v in values if v is not None)
+    return min(found, key=lambda v: (-found[v], v)) if found else None
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_documents_hold_every_line_of_their_invoice(spark, scratch_dir, tables):
+    invoices = defaultdict(list)
+    for r in read_invoice_lines(spark, folder(tables)).collect():
+        invoices[r.invoice_no].append(r)
+    want = []
+    for number, rows in invoices.items():
+        entries = [(r.stock_code, r.description, r.quantity, r.unit_price) for r in rows]
+        entries.sort(key=lambda entry: [(v is not None, v) for v in entry])
+        amounts = [None if q is None or p is None else q * p for _, _, q, p in entries]
+        total = sum(a for a in amounts if a is not None) if any(a is not None for a in amounts) else None
+        rounded = total if total is None else total.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        shared = [most_frequent(getattr(r, c) for r in rows) for c in ("customer_id", "country", "invoice_ts")]
+        want.append((number, *shared, [(*e, a) for e, a in zip(entries, amounts)], len(rows), rounded))
+    found = jobs.invoice_documents(spark, folder(tables), scratch_dir).collect()
+    assert {r.invoice_no: r for r in found} == {w[0]: w for w in want} and len(found) == len(want)
+
+
+def test_document_of_lines_without_a_number(spark):
+    found = invoice_documents(spark.createDataFrame([line(None, 2, "b"), line(None, 1, "a"), line(None, None, None)], SCHEMA)).first()
+    assert (found.invoice_no, found.customer_id, found.country, found.invoice_ts) == (None, 1, "a", None)
+    assert (found.line_count, found.invoice_total) == (3, None)

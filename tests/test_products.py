@@ -8,7 +8,8 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tillroll.plans.products import product_groups, standardize_lines
+from tillroll.plans.products import product_categories, product_groups, standardize_lines
+from tillroll.plans.reports import valid_sales
 from tillroll.plans.star_schema import build_star_schema
 from tillroll.sources.tables import INVOICE_LINE_TYPES, read_invoice_lines
 
@@ -62,3 +63,26 @@ def test_star_schema_gives_every_line_back(spark, scratch_dir):
 
 def test_star_schema_of_nothing(spark, scratch_dir):
     assert {r.rows for r in build_star_schema(spark.createDataFrame([], SCHEMA), scratch_dir).collect()} == {0}
+
+
+def test_categories_are_endings_that_codes_share(spark):
+    names = {
+        "1": "RED STORAGE JAR", "2": "BLUE STORAGE JAR", "3": "old storage jar ", "4": "RED MUG", "5": "BLUE MUG - a gift, boxed",
+        "6": "GREEN MUG", "7": "RED LAMP", "8": "SET/3 MUG, GLASS", "9": "4\"", "10": None,
+    }  # made up for the test
+    rows = [("i", code, name, 2, None, D("1.5"), None, None) for code, name in names.items()]
+    rows += [("i", None, "RED MUG", 1, None, D(1), None, None), ("i", "11", "RED MUG", -1, None, D(1), None, None)]
+    found = {r.stock_code: r for r in product_categories(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {code: r.category for code, r in found.items()} == {
+        "1": "STORAGE JAR", "2": "STORAGE JAR", "3": "STORAGE JAR", "4": "MUG", "5": "MUG", "6": "MUG", "7": "OTHER", "8": "MUG", "9": "OTHER", "10": "OTHER",
+    }
+    assert {(r.sale_lines, r.revenue) for r in found.values()} == {(1, D("3.00"))}
+
+
+def test_every_coded_sale_line_has_one_category(spark):
+    lines = read_invoice_lines(spark, folder("sf0.1"))
+    found = product_categories(lines).collect()
+    assert sum(r.sale_lines for r in found) == valid_sales(lines).filter("stock_code is not null").count()
+    assert len({r.stock_code for r in found}) == len(found)
+    assert sum(r.category == "OTHER" for r in found) < 0.01 * len(found)
+    assert len({r.category for r in found}) < 0.02 * len(found)

@@ -15,7 +15,9 @@ A basket is the set of distinct stock codes on one invoice's sale lines.
 
 from __future__ import annotations
 
+import datetime as dt
 from fractions import Fraction
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
@@ -256,3 +258,40 @@ def product_recommendations(
     items = materialize(customer_items(lines))
     by_rules = materialize(recommendations_from_rules(items, pairwise_rules(lines, min_support, min_confidence), k))
     return fill_with_best_sellers(by_rules, items, k)
+
+
+QUARTERS = {
+    "2023-Q1": dt.date(2023, 1, 1),
+    "2023-Q2": dt.date(2023, 4, 1),
+    "2023-Q3": dt.date(2023, 7, 1),
+    "2023-Q4": dt.date(2023, 10, 1),
+}
+
+
+def recommendation_backtest(lines: DataFrame, quarters: dict[str, dt.date] = QUARTERS, k: int = 10) -> DataFrame:
+    """Per quarter, how many of the codes that customers newly bought had been recommended to them.
+
+    ``quarters`` maps names to first days.  Recommendations come from the sale lines dated before the quarter.  ``model_hits`` counts those of
+    :func:`product_recommendations`, ``naive_hits`` those of the best sellers a customer had not bought yet.
+    Customers count if they bought before the quarter and bought a code new to them in it.
+    """
+    sales = lines.filter(is_sale() & F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
+    pair = ["customer_id", "stock_code"]
+    results = []
+    for quarter, first_day in quarters.items():
+        start, end = (F.add_months(F.lit(first_day), months).cast("timestamp_ntz") for months in (0, 3))
+        past = sales.filter(F.col("invoice_ts") < start)
+        owned = materialize(customer_items(past))
+        bought = customer_items(sales.filter((F.col("invoice_ts") >= start) & (F.col("invoice_ts") < end)))
+        new = bought.join(owned, "customer_id", "left_semi").join(owned, pair, "left_anti")
+        model = product_recommendations(past, k)
+        naive = fill_with_best_sellers(model.limit(0), owned, k)
+        for name, recommended in (("_naive", naive), ("_model", model)):
+            new = new.join(recommended.select(*pair, F.lit(1).alias(name)), pair, "left")
+        per_customer = new.groupBy("customer_id").agg(*(F.count(c).alias(c) for c in ("stock_code", "_naive", "_model")))
+        sums = [
+            F.coalesce(F.sum(c), F.lit(0)).alias(name)
+            for c, name in (("stock_code", "new_codes"), ("_naive", "naive_hits"), ("_model", "model_hits"))
+        ]
+        results.append(per_customer.agg(F.count("*").alias("customers"), *sums).select(F.lit(quarter).alias("quarter"), "*"))
+    return reduce(DataFrame.unionByName, results)

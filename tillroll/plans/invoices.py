@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import line_revenue
+from tillroll.functions.money import round_money
 from tillroll.operators.ranking import with_neighbour
 from tillroll.plans.products import most_frequent
 from tillroll.sources.extracts import latest_deliveries, parse_csv_lines
@@ -44,3 +46,20 @@ def missing_invoice_numbers(csv_lines: DataFrame) -> DataFrame:
     first, last = F.col("number") + 1, F.col("_next.number") - 1
     runs = with_neighbour(numbers, ["number"], ["number"], "_next", following=True).filter(first <= last)
     return runs.select(first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing_invoices"))
+
+
+def invoice_documents(lines: DataFrame) -> DataFrame:
+    """One document per invoice number: customer, country and time, the lines nested in a fixed order, and the total.
+
+    Customer, country and time are those on most of the invoice's lines, ties to the smallest.  Lines without
+    a number form one document, so that no line is lost.  A document is one value, so the lines
+    of one invoice must fit into a task's memory.
+    """
+    fields = ["stock_code", "description", "quantity", "unit_price"]
+    entry = F.struct(*fields, line_revenue().alias("amount"))
+    return lines.groupBy("invoice_no").agg(
+        *(F.mode(c, deterministic=True).alias(c) for c in SHARED_BY_INVOICE),
+        F.sort_array(F.collect_list(entry)).alias("lines"),
+        F.count("*").alias("line_count"),
+        round_money(F.sum(line_revenue())).alias("invoice_total"),
+    ).select("invoice_no", *SHARED_BY_INVOICE, "lines", "line_count", "invoice_total")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import runtime
 from tillroll.operators import baskets, fifo, similarity
 from tillroll.operators.ranking import materialize
-from tillroll.plans import analytics, batch, changes, customer_models, forecasting, invoices, products, refunds, reports, star_schema
+from tillroll.plans import analytics, batch, changes, customer_models, forecasting, invoices, privacy, products, refunds, reports, star_schema
 from tillroll.sources import extracts, landing, repair, workbooks
 from tillroll.sources.csv_files import write_report
 from tillroll.sources.ingest_table import ingest_to_table
@@ -232,6 +232,23 @@ def fill_missing_values(spark: SparkSession, folder: str, out_dir: str | None =
     return _written_table(invoices.fill_missing_values(read_invoice_lines(spark, folder)), "filled-lines", out_dir)
 
 
+def invoice_documents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write each invoice with its lines as one JSON document, and return the documents written."""
+    found = invoices.invoice_documents(read_invoice_lines(spark, folder))
+    target = out_dir or runtime.new_work_dir(spark, "invoice-documents")
+    found.write.mode("overwrite").option("ignoreNullFields", False).json(target)
+    return spark.read.schema(found.schema).json(target)
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines and the landed extracts without the ids of inactive customers; return the extract lines."""
+    base = out_dir or runtime.new_work_dir(spark, "erased")
+    lines, csv_lines = read_invoice_lines(spark, folder), read_csv_lines(spark, folder)
+    active = materialize(privacy.active_customers(lines, csv_lines))
+    _written_table(privacy.erase_from_lines(lines, active), "erased-lines", f"{base}/invoice_lines")
+    return _written_table(privacy.erase_from_extracts(csv_lines, active), "erased-extracts", f"{base}/csv_lines")
+
+
 def missing_invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps in the invoice numbering of the landed daily extracts."""
     return invoices.missing_invoice_numbers(read_csv_lines(spark, folder, "daily_csv_lines"))
@@ -243,6 +260,7 @@ def build_star_schema(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 product_groups = _over_lines(products.product_groups)
+product_categories = _over_lines(products.product_categories)
 refund_price_check = _over_lines(refunds.refund_price_check)
 returns_by_reason_code = _over_lines(refunds.returns_by_reason_code)
 revenue_change_drivers = _over_lines(changes.revenue_change_drivers)
@@ -331,6 +349,7 @@ association_rules = _over_lines(baskets.association_rules)
 similar_products = _over_lines(similarity.similar_products)
 match_returns_to_sales = _over_lines(fifo.match_returns_to_sales)
 product_recommendations = _over_lines(baskets.product_recommendations)
+recommendation_backtest = _over_lines(baskets.recommendation_backtest)
 
 
 # ---------------------------------------------------------------- forecasting

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import line_revenue
+from tillroll.functions.money import round_money
 from tillroll.operators.components import linked_groups
 from tillroll.plans.reports import valid_sales
 
@@ -43,3 +45,38 @@ def standardize_lines(lines: DataFrame) -> DataFrame:
     names = most_frequent(named, "stock_code", "_name", "product_name")
     joined = keyed.join(spellings, "_country", "left").join(names, "stock_code", "left")
     return joined.select(*(F.col("_standard").alias(c) if c == "country" else F.col(c) for c in lines.columns), "product_name")
+
+
+def product_categories(lines: DataFrame, longest: int = 4, min_codes: int = 3) -> DataFrame:
+    """Every sold stock code with its name, its category and its sales.
+
+    An article is named by the end of its description ("VINTAGE IVORY STORAGE JAR" is a jar), so a category is an
+    ending that at least ``min_codes`` codes share.  A further word belongs to it if at least half of the codes with
+    that word before another one have it before this ending: "STORAGE" mostly stands before "JAR", while "IVORY"
+    stands before anything.  What follows a comma or a dash is left out.  Codes without such an
+    ending have the category ``OTHER``.
+    """
+    sales = valid_sales(lines).filter(F.col("stock_code").isNotNull())
+    named = sales.withColumn("_name", F.trim("description")).filter(F.col("_name") != "")
+    names = most_frequent(named, "stock_code", "_name", "product_name")
+    head = F.regexp_extract(F.upper("product_name"), r"^(.*?)(,| - |\z)", 1)
+    words = names.select("stock_code", F.regexp_extract_all(head, F.lit(r"(\p{L}+)"), 1).alias("words"))
+    size = F.size("words")
+    endings = (
+        words.filter(size > 0)
+        .select("stock_code", "words", F.explode(F.sequence(F.lit(1), F.least(size, F.lit(longest)))).alias("length"))
+        .select("stock_code", "length", F.slice("words", size - F.col("length") + 1, F.col("length")).alias("ending"))
+    )
+    codes = endings.groupBy("ending", "length").agg(F.count("*").alias("codes")).withColumn("first", F.col("ending")[0])
+    uses = codes.filter(F.col("length") > 1).groupBy("first").agg(F.sum("codes").alias("uses"))
+    belongs = (F.col("length") == 1) | (2 * F.col("codes") >= F.col("uses"))
+    shared = codes.filter(F.col("codes") >= min_codes).join(uses, "first", "left").filter(belongs).select("ending")
+    # An ending counts only if all shorter ones do: as many were found as it has words.
+    by_length = F.array_sort(F.collect_list(F.struct("length", "ending")))
+    unbroken = F.filter(by_length, lambda found, i: found["length"] == i + 1)
+    category = F.array_join(F.try_element_at(unbroken, F.lit(-1))["ending"], " ")
+    found = endings.join(shared, "ending").groupBy("stock_code").agg(category.alias("category"))
+    totals = sales.groupBy("stock_code").agg(F.count("*").alias("sale_lines"), round_money(F.sum(line_revenue())).alias("revenue"))
+    return totals.join(names, "stock_code", "left").join(found, "stock_code", "left").select(
+        "stock_code", "product_name", F.coalesce(F.nullif("category", F.lit("")), F.lit("OTHER")).alias("category"), "sale_lines", "revenue"
+    )

@@ -43,20 +43,30 @@ def clean_line(line: str | Column, line_no: str | Column) -> Column:
     return F.when((no == 1) & text.startswith(_BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of one CSV line: outer quotes removed, doubled quotes undone.
-
-    Lines without a quote take a plain split on commas.  Others are matched in one pass
-    from the end, so in a line cut off within quotes the fields before the open quote form one.
-    """
+def _fields_with_quotes(text: Column) -> Column:
+    """Fields as written of a line that holds quotes, matched in one pass from the end."""
     from_end = F.regexp_extract_all(F.concat(F.lit(","), F.reverse(text)), F.lit(_FIELD_FROM_END), 1)
-    quoted_split = F.transform(F.reverse(from_end), F.reverse)
+    return F.transform(F.reverse(from_end), F.reverse)
+
+
+def raw_fields(text: Column) -> Column:
+    """Fields of one CSV line as written, quotes included; joined by commas they give the line again."""
+    return F.when(text.contains('"'), _fields_with_quotes(text)).otherwise(F.split(text, ",", -1))
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        return F.when(quoted, F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
 
-    return F.when(text.contains('"'), F.transform(quoted_split, unquote)).otherwise(F.split(text, ",", -1))
+def unquoted(field: Column) -> Column:
+    """A field's text: outer quotes removed, doubled quotes undone."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')).otherwise(field)
+
+
+def split_fields(text: Column) -> Column:
+    """Texts of the fields of one CSV line.
+
+    Lines without a quote take a plain split on commas.  In a line cut off within quotes
+    the fields before the open quote form one.
+    """
+    return F.when(text.contains('"'), F.transform(_fields_with_quotes(text), unquoted)).otherwise(F.split(text, ",", -1))
 
 
 def _with_clean_text(csv_lines: DataFrame) -> DataFrame:
