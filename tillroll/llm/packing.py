@@ -43,9 +43,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.whole = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # words come in lower case, where a special token may just seem to stand
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -72,8 +72,10 @@ class WordTokenizer:
         ids, offsets = self._encode_words(pc.if_else(pa.array(~special), column, "") if special.any() else column)
         if special.any():
             parts = np.split(ids, offsets[1:-1])
+            self.tokenizer.encode_special_tokens = False
             for i in np.flatnonzero(special).tolist():
-                parts[i] = np.array([*self.whole.encode(column[i].as_py(), add_special_tokens=False).ids, END_ID], dtype=np.uint32)
+                parts[i] = np.array([*self.tokenizer.encode(column[i].as_py(), add_special_tokens=False).ids, END_ID], dtype=np.uint32)
+            self.tokenizer.encode_special_tokens = True
             ids, offsets = np.concatenate(parts), np.append(0, np.cumsum([len(p) for p in parts]))
         return ids, offsets
 
