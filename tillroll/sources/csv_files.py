@@ -7,7 +7,9 @@ null rather than failing the job.
 
 Writing: a report is a headed CSV folder that replaces the previous run.
 Small reports are written as one part file; large ones keep Spark's
-parallel part files (their order follows the part numbers).
+parallel part files (their order follows the part numbers).  A text may hold line
+breaks, so a file is read by one task; large reports therefore start a new file
+every ``LINES_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import decimal_price, invoice_timestamp, truncated_integer
 from tillroll.sources.extracts import EXTRACT_HEADER
 
+LINES_PER_FILE = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline: bool = False) -> DataFrame:
     """Raw CSV rows with a header; all text unless ``infer`` asks for inferred types."""
@@ -51,6 +55,7 @@ def write_report(df: DataFrame, path: str, *, single_file: bool = True) -> None:
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
+        .option("maxRecordsPerFile", 0 if single_file else LINES_PER_FILE)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
