@@ -60,6 +60,9 @@ def test_dedup_drops_copies_across_batches(spark, parts, scratch_dir):
         os.path.join(scratch_dir, "ckpt"),
     )
     assert normalize(got.collect()) == normalize(analytics.dedupe_lines(everything).collect())
+    with open(os.path.join(scratch_dir, "ckpt", "offsets", "0")) as settings:
+        assert "RocksDBStateStoreProvider" in settings.read()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
