@@ -93,3 +93,10 @@ def test_document_of_lines_without_a_number(spark):
     found = invoice_documents(spark.createDataFrame([line(None, 2, "b"), line(None, 1, "a"), line(None, None, None)], SCHEMA)).first()
     assert (found.invoice_no, found.customer_id, found.country, found.invoice_ts) == (None, 1, "a", None)
     assert (found.line_count, found.invoice_total) == (3, None)
+
+
+def test_documents_are_written_compressed(spark, scratch_dir, tmp_path):
+    spark.createDataFrame([line("1", 7, "b"), line("2", 7, "a", 2)], SCHEMA).write.parquet(f"{scratch_dir}/invoice_lines.parquet")
+    found = jobs.invoice_documents(spark, scratch_dir, str(tmp_path / "documents"))
+    assert sorted(r.invoice_no for r in found.collect()) == ["1", "2"]
+    assert {f.suffix for f in (tmp_path / "documents").glob("part-*")} == {".gz"}
