@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import line_revenue
 from tillroll.functions.money import round_money
 from tillroll.operators.components import linked_groups
 from tillroll.plans.reports import valid_sales
+from tillroll.storage import stored
 
 
 def product_groups(lines: DataFrame) -> DataFrame:
@@ -26,9 +27,12 @@ def product_groups(lines: DataFrame) -> DataFrame:
     return grouped.join(totals, "product_group").select("stock_code", "product_group", "group_codes", "group_units")
 
 
-def most_frequent(rows: DataFrame, key: str, text: str, output: str) -> DataFrame:
-    """The ``text`` that most rows of each ``key`` have; of equally frequent ones the smallest."""
-    counts = rows.groupBy(key, text).agg(F.count("*").alias("n"))
+def most_frequent(rows: DataFrame, key: str, text: str, output: str, count: Column | None = None) -> DataFrame:
+    """The ``text`` that most rows of each ``key`` have; of equally frequent ones the smallest.
+
+    ``count`` is an aggregate that counts otherwise, for rows that stand for several.
+    """
+    counts = rows.groupBy(key, text).agg((F.count("*") if count is None else count).alias("n"))
     return counts.groupBy(key).agg(F.min(F.struct(-F.col("n"), text))[text].alias(output))
 
 
@@ -37,13 +41,14 @@ def standardize_lines(lines: DataFrame) -> DataFrame:
 
     Spellings differ in case or surrounding spaces; the most frequent one is kept, without the spaces.
     The product name is the most frequent description on the code's sale lines.  Standardized lines stay as they are
-    when the job runs on them again.
+    when the job runs on them again.  Spellings and names are stored before the join: Spark then knows how small they are
+    and need not move all lines of a country to one task.
     """
     keyed = lines.withColumns({"_country": F.lower(F.trim("country")), "_spelling": F.trim("country"), "_name": F.trim("description")})
     spellings = most_frequent(keyed.filter(F.col("_country").isNotNull()), "_country", "_spelling", "_standard")
     named = valid_sales(keyed).filter(F.col("stock_code").isNotNull() & F.col("_name").isNotNull())
     names = most_frequent(named, "stock_code", "_name", "product_name")
-    joined = keyed.join(spellings, "_country", "left").join(names, "stock_code", "left")
+    joined = keyed.join(stored(spellings, "spellings"), "_country", "left").join(stored(names, "product-names"), "stock_code", "left")
     return joined.select(*(F.col("_standard").alias(c) if c == "country" else F.col(c) for c in lines.columns), "product_name")
 
 
