@@ -204,3 +204,9 @@ def test_pairwise_rules_equal_fp_growth_single_antecedents(small):
     }
     got = {(r.antecedent, r.consequent): (round(r.confidence, 12), round(r.lift, 9)) for r in baskets.pairwise_rules(small).collect()}
     assert got == expected
+
+
+def test_larger_sets_have_no_infrequent_part(spark):
+    assert baskets._larger_sets([(0, 1), (0, 2), (1, 2), (1, 3), (2, 3), (0, 4)]) == [(0, 1, 2), (1, 2, 3)]
+    held = spark.createDataFrame([([0, 1, 2],), ([2, 1, 3, 0],), ([1, 2, 3],), ([0],)], "held array<int>").repartition(3)
+    assert {tuple(r) for r in baskets._set_counts(held, [(0, 1, 2), (1, 2, 3)], 4).collect()} == {(0, 2), (1, 2)}
