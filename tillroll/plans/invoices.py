@@ -12,6 +12,7 @@ from tillroll.functions.money import round_money
 from tillroll.operators.ranking import with_neighbour
 from tillroll.plans.products import most_frequent
 from tillroll.sources.extracts import latest_deliveries, parse_csv_lines
+from tillroll.storage import stored
 
 SHARED_BY_INVOICE = ["customer_id", "country", "invoice_ts"]
 
@@ -21,14 +22,18 @@ def fill_missing_values(lines: DataFrame) -> DataFrame:
 
     The value on most of the invoice's lines counts, ties to the smallest.  ``filled`` tells how many of
     the three were filled.  Lines without an invoice number, and values that no line of the invoice has,
-    stay null.  Only lines with a gap are joined; all others pass through.
+    stay null.  Only lines with a gap are joined; all others pass through.  The lines are first counted by
+    their invoice and its three values, which mostly leaves one row for each invoice.
     """
     gap = F.col("invoice_no").isNotNull() & reduce(lambda a, b: a | b, (F.col(c).isNull() for c in SHARED_BY_INVOICE))
     open_lines = lines.filter(gap)
-    known = lines.join(open_lines.select("invoice_no").distinct(), "invoice_no", "left_semi")
+    counted = lines.filter(F.col("invoice_no").isNotNull()).groupBy("invoice_no", *SHARED_BY_INVOICE).agg(F.count("*").alias("_lines"))
+    gaps = stored(open_lines.select("invoice_no").distinct(), "invoices-with-gaps")
+    known = stored(counted.join(gaps, "invoice_no", "left_semi"), "values-by-invoice")
     for c in SHARED_BY_INVOICE:
-        found = most_frequent(known.filter(F.col(c).isNotNull()), "invoice_no", c, f"_{c}")
-        open_lines = open_lines.join(found, "invoice_no", "left")
+        found = most_frequent(known.filter(F.col(c).isNotNull()), "invoice_no", c, f"_{c}", F.sum("_lines"))
+        gaps = gaps.join(found, "invoice_no", "left")
+    open_lines = open_lines.join(stored(gaps, "values-for-gaps"), "invoice_no", "left")
     values = [F.coalesce(c, f"_{c}").alias(c) if c in SHARED_BY_INVOICE else F.col(c) for c in lines.columns]
     filled = sum((F.col(c).isNull() & F.col(f"_{c}").isNotNull()).cast("int") for c in SHARED_BY_INVOICE)
     return open_lines.select(*values, filled.alias("filled")).unionByName(lines.filter(~gap).withColumn("filled", F.lit(0)))
