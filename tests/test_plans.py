@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from tillroll.plans import jobs
+from tillroll.plans import analytics, invoices, jobs, products
+from tillroll.sources.tables import read_invoice_lines
 
 from stored_tables import folder
 
@@ -72,3 +73,17 @@ def test_ranking_numbers_rows_per_bucket(spark):
     for line in numbering:
         spec = re.search(r"row_number\(\) windowspecdefinition\(([^,]+),", line).group(1)
         assert spec.startswith("_bucket")
+
+
+def test_copies_are_counted_only_where_they_meet(spark):
+    """Lines are mostly different, so combining them before the shuffle would hold nearly all of them in memory."""
+    for job in (jobs.duplicate_lines, analytics.dedupe_lines):
+        found = job(spark, folder("odd")) if job is jobs.duplicate_lines else job(read_invoice_lines(spark, folder("odd")))
+        tree = formatted(found).split("\n\n")[0]
+        assert "HashAggregate" in tree and "Aggregate" not in tree.split("Exchange")[-1]
+
+
+@pytest.mark.parametrize("repair", [products.standardize_lines, invoices.fill_missing_values])
+def test_lines_stay_where_they_are_when_few_values_are_joined(spark, repair):
+    plan = formatted(repair(read_invoice_lines(spark, folder("odd"))))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
