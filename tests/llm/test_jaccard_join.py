@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tillroll.llm.jaccard_join import bands, differences, similar_documents
+from tillroll.llm.jaccard_join import _shared_signatures, bands, differences, similar_documents
 from tillroll.llm.components import connected_components
 
 
@@ -69,3 +69,9 @@ def test_components_of_a_chain(spark):
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert {got[x] for x in order[:150]} == {min(order[:150])}
     assert got[order[170]] == min(order[160], order[170])
+
+
+def test_parts_of_the_signatures_make_up_the_whole(spark, corpus):
+    found = [{tuple(r) for r in _shared_signatures(corpus, 4, 85, *part).collect()} for part in ((), (0, 2), (1, 2))]
+    assert found[1] and found[2] and not found[1] & found[2]
+    assert found[1] | found[2] == found[0]

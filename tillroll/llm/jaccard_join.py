@@ -15,6 +15,7 @@ full sets.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import comb
 from typing import NamedTuple
@@ -35,6 +36,8 @@ BAND_POWER = 2
 PARITY_WORDS = 16
 #: Rows that share a label are dealt over so many tasks.
 DEALS = 16
+#: Signatures are made and compared in so many parts, one after another, as all at once take several times the disk of the texts.
+PARTS = 2
 _ROWS = 4096
 _HASH_BITS = 52
 
@@ -163,8 +166,8 @@ def _members(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(build, f"row_key long, id {kind}, n_shingles long, print long, parity array<long>")
 
 
-def _shared_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """signature, print: all signatures that different sets share."""
+def _shared_signatures(docs: DataFrame, width: int, percent: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """signature, print: all signatures of one of ``parts`` equal parts that different sets share."""
 
     def sign(batches):
         done: set[int] = set()  # sets that this task has already signed
@@ -180,7 +183,7 @@ def _shared_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if band.smallest > most:
                     break
                 values, owner = signatures(sets, band)
-                keep = new[owner]
+                keep = new[owner] & ((values >> np.uint64(32)) % np.uint64(parts) == np.uint64(part))
                 if keep.any():
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(signed(values[keep])), pa.array(signed(sets.print[owner[keep]]))], names=["signature", "print"]
@@ -268,7 +271,7 @@ def similar_documents(
     )
     work = Workspace(docs.sparkSession, "similar-documents")
     members = work.stored(_members(docs, shingle_words), "members")
-    shared = work.stored(_shared_signatures(docs, shingle_words, percent), "signatures")
+    shared = [work.stored(_shared_signatures(docs, shingle_words, percent, part, PARTS), "signatures") for part in range(PARTS)]
     sets = work.stored(
         members.where("n_shingles > 0")
         .groupBy("print")
@@ -278,27 +281,33 @@ def similar_documents(
             F.first("n_shingles").alias("n_shingles"),
             F.first("parity").alias("parity"),
         )
-        .join(shared.select("print").distinct(), "print"),
+        .join(reduce(DataFrame.union, shared).select("print").distinct(), "print"),
         "sets",
     )
 
     def possible(pairs: DataFrame) -> DataFrame:
         return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_link(percent)).select("a", "b")
 
-    first = shared.join(sets.select("print", "copies"), "print").groupBy("signature").agg(F.max_by("print", "copies").alias("b"))
-    stars = shared.join(first, "signature").where("print <> b").select(F.col("print").alias("a"), "b").distinct()
-    links = work.stored(_links(possible(stars), sets, docs, shingle_words, percent), "links")
+    def stars(part: DataFrame) -> DataFrame:
+        first = part.join(sets.select("print", "copies"), "print").groupBy("signature").agg(F.max_by("print", "copies").alias("b"))
+        return possible(part.join(first, "signature").where("print <> b").select(F.col("print").alias("a"), "b").distinct())
 
-    placed = shared.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print")
-    )
-    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_sets = placed.join(apart.select("signature"), "signature").join(sets.select("print", "n_shingles", "parity"), "print")
-    side = lambda n: open_sets.select(
-        "signature", F.col("print").alias(n), F.col("component").alias(f"in_{n}"), F.col("n_shingles").alias(f"size_{n}"), F.col("parity").alias(f"parity_{n}")
-    )
-    across = side("a").join(side("b"), "signature").where(F.expr("a < b and in_a <> in_b") & _may_link(percent)).select("a", "b").distinct()
-    links = links.union(work.stored(_links(across, sets, docs, shingle_words, percent), "links"))
+    def across(part: DataFrame) -> DataFrame:
+        placed = part.join(components, "print", "left").withColumn("component", F.coalesce("component", "print"))
+        apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        open_sets = placed.join(apart.select("signature"), "signature").join(sets.select("print", "n_shingles", "parity"), "print")
+        side = lambda n: open_sets.select(
+            "signature", F.col("print").alias(n), F.col("component").alias(f"in_{n}"), F.col("n_shingles").alias(f"size_{n}"), F.col("parity").alias(f"parity_{n}")
+        )
+        return side("a").join(side("b"), "signature").where(F.expr("a < b and in_a <> in_b") & _may_link(percent)).select("a", "b").distinct()
+
+    def linked_by(pairs_of) -> DataFrame:
+        pairs = reduce(DataFrame.union, [work.stored(pairs_of(part), "pairs") for part in shared]).distinct()
+        return work.stored(_links(pairs, sets, docs, shingle_words, percent), "links")
+
+    links = linked_by(stars)
+    components = connected_components(links).withColumnRenamed("node", "print")
+    links = links.union(linked_by(across))
 
     linked = members.select("row_key", "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("print")).alias("print"))
     grouped = _labelled(linked, connected_components(links).withColumnRenamed("node", "print"), "print").withColumn("group", F.coalesce("component", "print"))
