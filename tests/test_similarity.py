@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import itertools
 import math
 import random
 from decimal import Decimal as D
 
 import pytest
 
+from tillroll.operators import similarity
 from tillroll.operators.similarity import similar_products
 from tillroll.sources.tables import INVOICE_LINE_TYPES
 
@@ -44,3 +47,15 @@ def test_all_ways_of_counting_agree_with_sets(spark, wide):
 
 def test_nothing_sold(spark):
     assert similar_products(spark.createDataFrame([sale(1, "a", 0)], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("table_codes", [0, 4096])
+@pytest.mark.parametrize("wide", [1, 4, 500])
+def test_pairs_are_counted_within_groups(spark, monkeypatch, wide, table_codes):
+    monkeypatch.setattr(similarity, "TABLE_CODES", table_codes)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 10)
+    groups = {g: {f"c{i:02}" for i in range(20) if (i * i + g) % 7 < g % 6} for g in range(30)}
+    items = spark.createDataFrame([(g, c) for g, codes in groups.items() for c in codes], "invoice_no long, stock_code string")
+    codes = items.select("stock_code").distinct().filter("stock_code <> 'c03'")
+    expected = collections.Counter(p for held in groups.values() for p in itertools.combinations(sorted(held - {"c03"}), 2))
+    assert {(r.code_a, r.code_b): r.n for r in similarity.pair_counts(items, codes, "invoice_no", wide).collect()} == expected
