@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tillroll.operators import baskets
 from tillroll.plans import analytics, invoices, jobs, products
 from tillroll.sources.tables import read_invoice_lines
 
@@ -87,3 +88,8 @@ def test_copies_are_counted_only_where_they_meet(spark):
 def test_lines_stay_where_they_are_when_few_values_are_joined(spark, repair):
     plan = formatted(repair(read_invoice_lines(spark, folder("odd"))))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_baskets_are_brought_together_once(spark):
+    plan = formatted(baskets.baskets(read_invoice_lines(spark, folder("odd")))).split("\n\n")[0]
+    assert plan.count("Exchange") == 1
