@@ -45,3 +45,16 @@ def test_no_lines_give_zeros(spark):
     nothing = read_invoice_lines(spark, folder("sf0.001")).filter("false")
     found = recommendation_backtest(nothing, {"2023-Q1": QUARTERS["2023-Q1"]}).collect()
     assert [tuple(r) for r in found] == [("2023-Q1", 0, 0, 0, 0)]
+
+
+def test_lines_are_read_twice_for_all_quarters(spark):
+    lines = read_invoice_lines(spark, folder("sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    recommendation_backtest(lines.mapInArrow(counted, lines.schema)).collect()
+    assert read.value == 2 * lines.count()
