@@ -9,7 +9,7 @@ import re
 import pytest
 
 from tillroll.operators import baskets
-from tillroll.plans import analytics, invoices, jobs, products
+from tillroll.plans import analytics, invoices, jobs, products, reports
 from tillroll.sources.tables import read_invoice_lines
 
 from stored_tables import folder
@@ -90,6 +90,11 @@ def test_lines_stay_where_they_are_when_few_values_are_joined(spark, repair):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_sales_are_moved_once_to_attach_summaries(spark):
+    plan = formatted(reports.enriched_sales(read_invoice_lines(spark, folder("odd")))).split("\n\n")[0]
+    assert plan.count("Exchange") == 2 and "BroadcastExchange" in plan
+
+
 def test_baskets_are_brought_together_once(spark):
     plan = formatted(baskets.baskets(read_invoice_lines(spark, folder("odd")))).split("\n\n")[0]
     assert plan.count("Exchange") == 1
