@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_units import NOT_SPACE, owners, slices, text_bytes, words
+from tillroll.llm.text_units import NOT_SPACE, mix, owners, slices, text_bytes, words
 
 #: Labelled documents learned from; a random sample where there are more.
 TRAINING_TEXTS = 4000
@@ -30,14 +30,25 @@ HASHED = 64
 FACTS = 10
 STEPS = 200
 
+#: The place in the text view of each pair of bytes, the first one times 256 plus the second.
+PAIR_PLACE = (np.arange(256)[:, None] * 31 + np.arange(256) * 57).ravel() % PAIRS
+#: What each byte is for the page view.
+LINE_END, SPACE, UPPER, LETTER, DIGIT, SIGN, KINDS = range(7)
+BYTE_KIND = np.where(NOT_SPACE, SIGN, SPACE)
+BYTE_KIND[ord("\n")] = LINE_END
+BYTE_KIND[ord("A") : ord("Z") + 1] = UPPER
+BYTE_KIND[ord("a") : ord("z") + 1] = BYTE_KIND[128:] = LETTER
+BYTE_KIND[ord("0") : ord("9") + 1] = DIGIT
+
 
 def text_view(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs in each text."""
     n = len(offsets) - 1
-    pair = (data[:-1].astype(np.int64) * 31 + data[1:].astype(np.int64) * 57) % PAIRS if len(data) else np.empty(0, np.int64)
-    owner = owners(offsets)[:-1]
-    inside = owner == owners(offsets)[1:]
-    counts = np.bincount((owner * PAIRS + pair)[inside], minlength=n * PAIRS).reshape(n, PAIRS)
+    place = PAIR_PLACE[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    place += owners(offsets)[:-1] * PAIRS
+    across = offsets[1:-1] - 1
+    place[across[(across >= 0) & (across < len(place))]] = n * PAIRS  # no pair crosses texts
+    counts = np.bincount(place, minlength=n * PAIRS + 1)[:-1].reshape(n, PAIRS)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
 
@@ -46,18 +57,15 @@ def page_view(data: np.ndarray, offsets: np.ndarray, sources: list, languages: l
     n, size = len(offsets) - 1, np.maximum(np.diff(offsets), 1)
     units = words(data, offsets, NOT_SPACE)
     count = np.maximum(np.diff(units.offsets), 1)
-    owner = owners(offsets)
-    share = lambda inside: np.bincount(owner[inside], minlength=n) / size
     word_owner = owners(units.offsets)
-    order = np.lexsort((units.values, word_owner))
-    same = (np.diff(units.values[order]) == 0) & (np.diff(word_owner[order]) == 0)
-    repeated = np.bincount(word_owner[order][1:][same], minlength=n) / count
-    upper = (data >= 65) & (data <= 90)
-    letter = upper | ((data >= 97) & (data <= 122)) | (data >= 128)
-    digit = (data >= 48) & (data <= 57)
-    lines = share(data == 10)
-    facts = [np.log(size) / 10, np.log(count) / 10, size / count / 20, 20 * lines, 2 * share(upper), share(letter), 5 * share(digit)]
-    facts += [5 * share(~letter & ~digit & NOT_SPACE[data]), repeated, np.diff(offsets) == 0]
+    keys = units.values + mix(word_owner.astype(np.uint64))
+    order = np.argsort(keys)
+    repeats = order[1:][np.diff(keys[order]) == 0]
+    repeated = np.bincount(word_owner[repeats], minlength=n) / count
+    kinds = np.bincount(owners(offsets) * KINDS + BYTE_KIND[data], minlength=n * KINDS).reshape(n, KINDS)
+    share = lambda *some: kinds[:, some].sum(axis=1) / size
+    facts = [np.log(size) / 10, np.log(count) / 10, size / count / 20, 20 * share(LINE_END), 2 * share(UPPER), share(UPPER, LETTER)]
+    facts += [5 * share(DIGIT), 5 * share(SIGN), repeated, np.diff(offsets) == 0]
     hashed = np.zeros((n, HASHED))
     for k, values in enumerate((sources, languages)):
         slot = [(sum(map(ord, v)) * 7 + len(v)) % (HASHED // 2) if v is not None else 0 for v in values]
