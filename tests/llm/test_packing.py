@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequences
+from tillroll.llm.packing import TOKENIZER_FILE, WordTokenizer, pack_documents, plan_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -42,6 +43,25 @@ def test_pieces_hold_all_tokens(spark, corpus, capacity):
     assert len(sequences) <= -(-sum(r.length for r in got) // capacity) * 1.02 + 1
 
 
+def test_signs_after_words_are_encoded_once():
+    names = [f"{a}{b}" for a in ("river", "stone", "café") for b in ("", "s", "bed", "side")]
+    signs = [",", ".", ";", "!?", "'s", "-", "9"]
+    text = " ".join(n + s for n in names for s in signs)
+    mine, whole = WordTokenizer(PATH), Tokenizer.from_file(PATH)
+    assert mine.encode(pa.array([text]))[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+    assert len(mine.slot) == len(names) + len(signs)
+
+
+def test_words_and_signs_in_any_order():
+    rng = random.Random(2)
+    parts = ["a", "s", "re", "B", "é", "É", "e\u0301", "×", "÷", "ß", "İ", "Σ", "ž", "漢", "€", "\u0338", "1", "²", "'", "’", ".", "=", "<", "|", "-", " ", "\n", "\u00a0"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    ids, offsets = WordTokenizer(PATH).encode(pa.array(texts))
+    whole = Tokenizer.from_file(PATH)
+    for text, a, b in zip(texts, offsets.tolist(), offsets[1:].tolist()):
+        assert ids[a:b].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_plan_fills_sequences():
     rng = random.Random(1)
     for capacity in (10, 57, 4096):

@@ -29,10 +29,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a task keeps; beyond that it starts afresh.
 CACHED_WORDS = 500_000
 LEARNED_AT_ONCE = 20_000
+TABLE_BITS = 21
+
+#: Pairs of bytes that end in a letter of the Latin alphabet, with or without an accent; İ is not one, as its lower case ends in a mark.
+LETTER_ENDS = np.zeros(1 << 16, dtype=bool)
+LETTER_ENDS.reshape(256, 256)[:, ord("a") : ord("z") + 1] = True
+LETTER_ENDS[[int.from_bytes(chr(c).encode(), "big") for c in range(0xC0, 0x250) if chr(c).lower().isalpha()]] = True
 
 
 class WordTokenizer:
-    """Encodes each different word once.
+    """Encodes each different word once, and signs after a word apart from it where the tokenizer does so.
 
     Right for tokenizers that never join text across white space and ignore case,
     so that a text's ids are those of its words one after another.  Only special tokens
@@ -46,20 +52,41 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # words come in lower case, where a special token may just seem to stand
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = np.array([33 <= b < 127 and not chr(b).isalpha() and self._stands_apart(chr(b)) for b in range(256)])
         self.clear()
 
+    def _stands_apart(self, sign: str) -> bool:
+        """Whether a piece always begins at ``sign`` after a letter, whatever follows."""
+        split = self.tokenizer.pre_tokenizer
+        texts = [letter + sign + rest for letter in "aé" for rest in ("", "a", "é", "1", ".", "'", sign)]
+        return split is not None and all(1 in (a for _, (a, _) in split.pre_tokenize_str(t)) for t in texts)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where such a sign follows a letter of the Latin alphabet, with or without an accent."""
+        at = np.flatnonzero(self.apart[data])
+        at = at[at > 1]
+        return at[LETTER_ENDS[data[at - 2].astype(np.int64) << 8 | data[at - 1]]]
+
     def clear(self) -> None:
         self.slot: dict[int, int] = {}
+        #: The word found first at each place that a hash can have, so that most words are looked up all at once.
+        self.table = np.zeros(1 << TABLE_BITS, dtype=np.int32)
+        self.hashes = np.zeros(1, dtype=np.uint64)
         self.ids = np.array([END_ID], dtype=np.uint32)
         self.start, self.length = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
 
-    def _learn(self, hashes: list[int], texts: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[bytes]) -> None:
         joined = [t.decode() for t in texts]
         encoded = self.tokenizer.encode("\n".join(joined), add_special_tokens=False)
         ends = np.cumsum([len(t) + 1 for t in joined])
         owner = np.searchsorted(ends, np.array([a for a, _ in encoded.offsets], dtype=np.int64), "right")
         length = np.bincount(owner, minlength=len(texts))
-        self.slot.update(zip(hashes, range(len(self.start), len(self.start) + len(texts)), strict=True))
+        slots = np.arange(len(self.start), len(self.start) + len(texts))
+        self.slot.update(zip(hashes.tolist(), slots.tolist(), strict=True))
+        place = hashes >> np.uint64(64 - TABLE_BITS)
+        free = self.table[place] == 0
+        self.table[place[free]] = slots[free]
+        self.hashes = np.concatenate([self.hashes, hashes])
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([self.ids, np.array(encoded.ids, dtype=np.uint32)])
@@ -82,20 +109,22 @@ class WordTokenizer:
     def _encode_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         data = LOWER[data]
-        units = words(data, offsets, NOT_SPACE)
-        different, inverse = distinct(units.values)
-        index = np.empty(len(different), dtype=np.int64)
-        index[inverse] = np.arange(len(inverse))
+        units = words(data, offsets, NOT_SPACE, self._cuts(data))
         if len(self.slot) > CACHED_WORDS:
             self.clear()
+        slots = self.table[units.values >> np.uint64(64 - TABLE_BITS)].astype(np.int64)
+        missed = np.flatnonzero((slots == 0) | (self.hashes[slots] != units.values))
+        different, inverse = distinct(units.values[missed])
+        index = np.empty(len(different), dtype=np.int64)
+        index[inverse] = missed
         keys = different.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.slot]
+        new = np.array([i for i, k in enumerate(keys) if k not in self.slot], dtype=np.int64)
         raw = data.tobytes()
         for k in range(0, len(new), LEARNED_AT_ONCE):
             some = new[k : k + LEARNED_AT_ONCE]
             at = index[some]
-            self._learn([keys[i] for i in some], [raw[a:b] for a, b in zip(units.begin[at].tolist(), units.end[at].tolist(), strict=True)])
-        slots = np.fromiter(map(self.slot.__getitem__, keys), np.int64, len(keys))[inverse]
+            self._learn(different[some], [raw[a:b] for a, b in zip(units.begin[at].tolist(), units.end[at].tolist(), strict=True)])
+        slots[missed] = np.fromiter(map(self.slot.__getitem__, keys), np.int64, len(keys))[inverse]
         slots = np.insert(slots, units.offsets[1:], 0)
         sizes = self.length[slots]
         ends = np.cumsum(sizes)

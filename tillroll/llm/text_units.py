@@ -128,14 +128,16 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Units:
-    """The runs of ``word_bytes`` in each document; no word crosses documents."""
+def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, cuts: np.ndarray | None = None) -> Units:
+    """The runs of ``word_bytes`` in each document, cut also before the bytes at ``cuts``; no word crosses documents."""
     inside = word_bytes[data]
     before, after = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     full = offsets[1:] > offsets[:-1]
     before[offsets[:-1][full]] = False
     after[offsets[1:][full] - 1] = False
+    if cuts is not None:
+        before[cuts], after[cuts - 1] = False, False
     begin, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     values = span_hash(prefix_sums(_BYTE_VALUES[data]), begin, end)
     return Units(values, np.searchsorted(begin, offsets), begin, end)
